@@ -69,7 +69,8 @@ def _guard(matched: Column, multiplicity: Column, value: Column, what: str) -> C
 
 def upsert(target: DataFrame, candidates: DataFrame, *, keys: list[str], tracked: list[str],
            id_col: str, run_ts: datetime, stamp_col: str = "load_dttm",
-           buckets: int = ID_BUCKETS, what: str = "target") -> DataFrame:
+           buckets: int = ID_BUCKETS, what: str = "target",
+           existing_ids: DataFrame | None = None) -> DataFrame:
     """Merge distinct ``candidates`` into ``target`` and return the new table.
 
     * A target row matches a candidate when every key column is equal and
@@ -84,7 +85,8 @@ def upsert(target: DataFrame, candidates: DataFrame, *, keys: list[str], tracked
     * Target rows without candidates are kept unchanged.
 
     ``candidates`` must hold the key and tracked columns plus any other
-    target columns to insert; it is expected to be distinct already.
+    target columns to insert; it is expected to be distinct already. New ids
+    start above the largest id of ``existing_ids`` (default: ``target``).
     """
     columns = target.columns
     payload = [c for c in columns if c not in (id_col, stamp_col)]
@@ -108,7 +110,8 @@ def upsert(target: DataFrame, candidates: DataFrame, *, keys: list[str], tracked
 
     fresh = (joined.where(F.col(id_col).isNull())
              .select(*[F.col(_NEW + c).alias(c) for c in payload]))
-    numbered = assign_surrogate_ids(fresh, target, id_col, payload, buckets)
+    numbered = assign_surrogate_ids(fresh, target if existing_ids is None else existing_ids,
+                                    id_col, payload, buckets)
     inserted = numbered.select(*[
         F.lit(run_ts).cast("timestamp").alias(c) if c == stamp_col else F.col(c) for c in columns])
     return kept.unionByName(inserted)

@@ -106,6 +106,10 @@ class WarehouseStore:
         except AnalysisException:
             return []
 
+    def committed_records(self) -> list[tuple[str, str, str, str]]:
+        """(version, kind, table, path) of every committed table version."""
+        return [r for r in self._records() if r[1] == "run"]
+
     def committed_versions(self) -> list[str]:
         return sorted({r[0] for r in self._records() if r[1] == "run"})
 
