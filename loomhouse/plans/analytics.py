@@ -25,7 +25,8 @@ from loomhouse.plans.report import (
 from loomhouse.schemas import REPORT_COLUMNS, REVENUE, SHARE
 from loomhouse.sources.tables import Tables
 
-MONTH = report_period("order_created_date").alias("report_period")
+def _month() -> F.Column:
+    return report_period("order_created_date").alias("report_period")
 
 
 def _star(t: Tables) -> DataFrame:
@@ -44,19 +45,19 @@ def enriched_orders(t: Tables) -> DataFrame:
 
 def craftsman_revenue_split_monthly(t: Tables) -> DataFrame:
     """Per craftsman and month: 90% / 10% split and total of done revenue."""
-    return (_star(t).groupBy("craftsman_id", MONTH)
+    return (_star(t).groupBy("craftsman_id", _month())
             .agg(*revenue_split_aggs(), F.sum(done_revenue()).cast(REVENUE).alias("revenue")))
 
 
 def order_status_counts_monthly(t: Tables) -> DataFrame:
     """Per craftsman and month: facts, and facts per exact status."""
-    return (_star(t).groupBy("craftsman_id", MONTH)
+    return (_star(t).groupBy("craftsman_id", _month())
             .agg(F.count(F.lit(1)).alias("count_order"), *status_count_aggs()))
 
 
 def customer_age_monthly(t: Tables, as_of: date) -> DataFrame:
     """Per craftsman and month: mean completed age of the customer per order."""
-    return (_star(t).groupBy("craftsman_id", MONTH)
+    return (_star(t).groupBy("craftsman_id", _month())
             .agg(F.avg(completed_years("customer_birthday", as_of)).cast("double")
                  .alias("avg_age_customer")))
 
@@ -64,7 +65,7 @@ def customer_age_monthly(t: Tables, as_of: date) -> DataFrame:
 def median_completion_days_monthly(t: Tables) -> DataFrame:
     """Per craftsman and month: exact continuous median of completion days."""
     days = days_between("order_completion_date", "order_created_date")
-    return (_star(t).groupBy("craftsman_id", MONTH)
+    return (_star(t).groupBy("craftsman_id", _month())
             .agg(F.percentile(days, F.lit(0.5)).cast("double").alias("median_time_order_completed")))
 
 
@@ -80,7 +81,7 @@ def top_category_per_craftsman(t: Tables) -> DataFrame:
 
 def platform_revenue_by_month(t: Tables) -> DataFrame:
     """Per calendar month across craftsmen: revenue, shares, facts, active craftsmen."""
-    return (_star(t).groupBy(MONTH)
+    return (_star(t).groupBy(_month())
             .agg(F.sum(done_revenue()).cast(REVENUE).alias("revenue"),
                  F.sum(F.when(is_done(), share(F.col("product_price"), "0.1")).otherwise(F.lit(0)))
                  .cast(SHARE).alias("platform_money"),
@@ -91,7 +92,7 @@ def platform_revenue_by_month(t: Tables) -> DataFrame:
 
 
 def category_revenue_by_month(t: Tables) -> DataFrame:
-    return (_star(t).groupBy("product_type", MONTH)
+    return (_star(t).groupBy("product_type", _month())
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.count_if(is_done()).alias("done_orders"),
                  F.sum(done_revenue()).cast(REVENUE).alias("revenue")))
@@ -123,7 +124,7 @@ def customer_order_summary(t: Tables) -> DataFrame:
 
 def _monthly_revenue(t: Tables) -> DataFrame:
     return (_star(t).where(F.col("order_created_date").isNotNull())
-            .groupBy("craftsman_id", MONTH)
+            .groupBy("craftsman_id", _month())
             .agg(F.sum(done_revenue()).cast(REVENUE).alias("revenue")))
 
 
@@ -166,7 +167,7 @@ def monthly_active_people(t: Tables) -> DataFrame:
     """Distinct active craftsmen and customers per month, and customers whose
     first fact falls in that month."""
     f = t["f_orders"].where(F.col("order_created_date").isNotNull())
-    active = (f.groupBy(MONTH)
+    active = (f.groupBy(_month())
               .agg(F.count_distinct("craftsman_id").alias("craftsmen"),
                    F.count_distinct("customer_id").alias("customers")))
     first = (t["f_orders"].groupBy("customer_id").agg(F.min("order_created_date").alias("first"))

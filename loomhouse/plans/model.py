@@ -13,6 +13,8 @@ fact table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +26,18 @@ from loomhouse.sources.tables import Tables
 # choice of predictor.
 VALIDATION_MODULUS = 5
 
-PREDICTORS: dict[str, Column | None] = {
+PREDICTORS: dict[str, Callable[[], Column] | None] = {
     "global": None,
-    "type": F.col("product_type"),
-    "normalised_type": F.lower(F.trim(F.col("product_type"))),
+    "type": lambda: F.col("product_type"),
+    "normalised_type": lambda: F.lower(F.trim(F.col("product_type"))),
 }
 
 
+def _group(name: str) -> Column | None:
+    make = PREDICTORS[name]
+    return None if make is None else make()
+
+
 def training_rows(enriched: DataFrame) -> DataFrame:
     """Done facts with both dates, labelled with their completion days."""
     days = days_between("order_completion_date", "order_created_date")
@@ -78,14 +85,14 @@ def choose_predictor(rows: DataFrame) -> str:
     held = F.pmod(F.xxhash64("order_id"), F.lit(VALIDATION_MODULUS)) == 0
     fit_rows, check_rows = rows.where(~held), rows.where(held)
     scores = {}
-    for name, group in PREDICTORS.items():
-        mae = mean_absolute_error(MedianModel.fit(fit_rows, group).predict(check_rows)).first()["mae"]
+    for name in PREDICTORS:
+        mae = mean_absolute_error(MedianModel.fit(fit_rows, _group(name)).predict(check_rows)).first()["mae"]
         scores[name] = float("inf") if mae is None else mae
     return min(scores, key=lambda n: (scores[n], list(PREDICTORS).index(n)))
 
 
 def fit(rows: DataFrame) -> MedianModel:
-    return MedianModel.fit(rows, PREDICTORS[choose_predictor(rows)])
+    return MedianModel.fit(rows, _group(choose_predictor(rows)))
 
 
 def completion_days_model(t: Tables) -> DataFrame:
