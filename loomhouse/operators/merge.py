@@ -52,13 +52,12 @@ def assign_surrogate_ids(new_rows: DataFrame, existing: DataFrame, id_col: str,
     # At most `buckets` rows: a single-partition running sum is cheap here.
     running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_b", F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_off"))
-    base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_base"))
+    base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).scalar()
     order = [F.col("_h")] + [F.col(c).asc_nulls_first() for c in order_cols]
     numbered = rows.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(*order)))
     return (numbered.join(F.broadcast(offsets), "_b")
-            .crossJoin(F.broadcast(base))
-            .withColumn(id_col, (F.col("_base") + F.col("_off") + F.col("_rn")).cast("bigint"))
-            .drop("_h", "_b", "_rn", "_off", "_base"))
+            .withColumn(id_col, (base + F.col("_off") + F.col("_rn")).cast("bigint"))
+            .drop("_h", "_b", "_rn", "_off"))
 
 
 def _guard(matched: Column, multiplicity: Column, value: Column, what: str) -> Column:
@@ -178,9 +177,10 @@ def append_with_next_id(table: DataFrame, values: Mapping[str, object],
     column types."""
     spark = table.sparkSession
     schema = table.schema
-    nexts = table.agg(*[(F.coalesce(F.max(c), F.lit(0)) + 1).cast(schema[c].dataType).alias(c)
-                        for c in id_cols])
-    literal = spark.range(1).select(*[lit_like(values.get(f.name), f.dataType).alias(f.name)
-                                      for f in schema.fields if f.name not in id_cols])
-    row = literal.crossJoin(F.broadcast(nexts)).select(*schema.fieldNames())
+    def next_id(c: str) -> Column:
+        return table.agg((F.coalesce(F.max(c), F.lit(0)) + 1).cast(schema[c].dataType)).scalar()
+
+    row = spark.range(1).select(*[
+        next_id(f.name).alias(f.name) if f.name in id_cols
+        else lit_like(values.get(f.name), f.dataType).alias(f.name) for f in schema.fields])
     return table.unionByName(row)

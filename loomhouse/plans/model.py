@@ -47,14 +47,14 @@ def training_rows(enriched: DataFrame) -> DataFrame:
 class MedianModel:
     """Median completion days per group, with the global median as fallback."""
 
-    def __init__(self, group: Column | None, medians: DataFrame | None, overall: DataFrame):
+    def __init__(self, group: Column | None, medians: DataFrame | None, overall: Column):
         self.group = group
         self.medians = medians
         self.overall = overall
 
     @classmethod
     def fit(cls, rows: DataFrame, group: Column | None) -> MedianModel:
-        overall = rows.agg(F.percentile("days", F.lit(0.5)).alias("_overall"))
+        overall = rows.agg(F.percentile("days", F.lit(0.5))).scalar()
         medians = None
         if group is not None:
             medians = (rows.groupBy(group.alias("_g"))
@@ -62,17 +62,17 @@ class MedianModel:
         return cls(group, medians, overall)
 
     def predict(self, df: DataFrame) -> DataFrame:
-        out = df.crossJoin(F.broadcast(self.overall))
+        out = df
         if self.group is None:
-            pred = F.col("_overall")
+            pred = self.overall
         else:
             # Null-safe: a NULL type is a group of its own, as in the baseline.
             out = out.withColumn("_g", self.group)
             out = out.join(self.medians, out["_g"].eqNullSafe(self.medians["_g"]), "left") \
                 .drop(self.medians["_g"]).drop("_g")
-            pred = F.coalesce(F.col("_median"), F.col("_overall"))
+            pred = F.coalesce(F.col("_median"), self.overall)
         return (out.withColumn("predicted_days", F.greatest(pred, F.lit(0.0)).cast("double"))
-                .drop("_overall", "_median"))
+                .drop("_median"))
 
 
 def mean_absolute_error(predicted: DataFrame) -> DataFrame:

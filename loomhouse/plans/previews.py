@@ -164,18 +164,20 @@ def null_key_reinserts(t: Tables) -> DataFrame:
 
 def _change_summary(target: DataFrame, cands: DataFrame, keys: list[str], tracked: list[str],
                     id_col: str, name: str) -> DataFrame:
-    inserted = new_rows(target, cands, keys).agg(F.count(F.lit(1)).alias("inserted"))
+    inserted = new_rows(target, cands, keys).agg(F.count(F.lit(1))).scalar()
     pairs = matched_pairs(target, cands, keys)
     changed = F.lit(False)
     for c in tracked:
         changed = changed | value_changed(F.col(c), F.col("new_" + c))
     per_member = pairs.groupBy(id_col).agg(F.bool_or(changed).alias("_changed"))
     members = (target.select(id_col).join(per_member, id_col, "left")
-               .agg(F.count_if(F.col("_changed")).alias("updated"),
-                    F.count_if(~F.col("_changed")).alias("unchanged"),
-                    F.count_if(F.col("_changed").isNull()).alias("target_only")))
-    return (inserted.crossJoin(members)
-            .select(F.lit(name).alias("table_name"), "inserted", "updated", "unchanged", "target_only"))
+               .agg(F.struct(F.count_if(F.col("_changed")).alias("updated"),
+                             F.count_if(~F.col("_changed")).alias("unchanged"),
+                             F.count_if(F.col("_changed").isNull()).alias("target_only")))
+               .scalar())
+    return target.sparkSession.range(1).select(
+        F.lit(name).alias("table_name"), inserted.alias("inserted"),
+        *[members.getField(c).alias(c) for c in ("updated", "unchanged", "target_only")])
 
 
 def dimension_change_summary(t: Tables) -> DataFrame:

@@ -118,10 +118,10 @@ def source_load_statistics(t: Tables) -> DataFrame:
             else F.lit(0).cast("bigint")
         stats = df.agg(F.count(F.lit(1)).alias("rows"), null_person.alias("null_person_keys"),
                        null_status.alias("null_status"))
-        distinct_rows = df.select(*body).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        parts.append(stats.crossJoin(distinct_rows).select(
-            F.lit(table).alias("table_name"), "rows", "distinct_rows", "null_person_keys",
-            "null_status"))
+        distinct_rows = df.select(*body).distinct().agg(F.count(F.lit(1))).scalar()
+        parts.append(stats.select(
+            F.lit(table).alias("table_name"), "rows", distinct_rows.alias("distinct_rows"),
+            "null_person_keys", "null_status"))
     return _union(parts)
 
 
