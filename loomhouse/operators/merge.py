@@ -48,14 +48,19 @@ def assign_surrogate_ids(new_rows: DataFrame, existing: DataFrame, id_col: str,
     """
     h = F.xxhash64(*[F.col(c) for c in order_cols])
     rows = new_rows.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
-    counts = rows.groupBy("_b").agg(F.count(F.lit(1)).alias("_cnt"))
+    order = [F.col("_h")] + [F.col(c).asc_nulls_first() for c in order_cols]
+    bucket = Window.partitionBy("_b")
+    # Bucket sizes come from the same window as the numbering, so the size
+    # table below reads the numbering's shuffle instead of recomputing the
+    # new rows.
+    numbered = (rows.withColumn("_rn", F.row_number().over(bucket.orderBy(*order)))
+                .withColumn("_cnt", F.count(F.lit(1)).over(bucket)))
+    counts = numbered.where(F.col("_rn") == 1).select("_b", "_cnt")
     # At most `buckets` rows: a single-partition running sum is cheap here.
     running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_b", F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_off"))
     base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).scalar()
-    order = [F.col("_h")] + [F.col(c).asc_nulls_first() for c in order_cols]
-    numbered = rows.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(*order)))
-    return (numbered.join(F.broadcast(offsets), "_b")
+    return (numbered.drop("_cnt").join(F.broadcast(offsets), "_b")
             .withColumn(id_col, (base + F.col("_off") + F.col("_rn")).cast("bigint"))
             .drop("_h", "_b", "_rn", "_off"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loomhouse.functions import run_clock
 from loomhouse.operators.merge import upsert
 from loomhouse.plans.conform import person_candidates, product_candidates
-from loomhouse.sources.store import version_id
+from loomhouse.sources.store import materialize, version_id
 from loomhouse.sources.tables import Tables
 
 PRODUCT_KEYS = ["product_source", "product_name", "product_description", "product_type",
@@ -47,17 +47,18 @@ def load_product_dimension(dim: DataFrame, candidates: DataFrame, run_ts: dateti
 
 
 def load_craftsmen(tables: Tables, run_ts: datetime) -> DataFrame:
-    return load_person_dimension(tables["d_craftsmans"], person_candidates(tables, "craftsman"),
-                                 "craftsman", run_ts)
+    cands = materialize(person_candidates(tables, "craftsman"), "craftsman-candidates")
+    return load_person_dimension(tables["d_craftsmans"], cands, "craftsman", run_ts)
 
 
 def load_customers(tables: Tables, run_ts: datetime) -> DataFrame:
-    return load_person_dimension(tables["d_customers"], person_candidates(tables, "customer"),
-                                 "customer", run_ts)
+    cands = materialize(person_candidates(tables, "customer"), "customer-candidates")
+    return load_person_dimension(tables["d_customers"], cands, "customer", run_ts)
 
 
 def load_products(tables: Tables, run_ts: datetime) -> DataFrame:
-    return load_product_dimension(tables["d_products"], product_candidates(tables), run_ts)
+    cands = materialize(product_candidates(tables), "product-candidates")
+    return load_product_dimension(tables["d_products"], cands, run_ts)
 
 
 # ---------------------------------------------------------------------------

@@ -19,7 +19,7 @@ from loomhouse.operators.lookup import lookup
 from loomhouse.operators.merge import upsert
 from loomhouse.plans.conform import conform_orders
 from loomhouse.schemas import ORDER_COLUMNS, person_columns
-from loomhouse.sources.store import version_id
+from loomhouse.sources.store import materialize, version_id
 from loomhouse.sources.tables import Tables
 
 FACT_KEYS = ["craftsman_id", "customer_id", "order_created_date", "product_id"]
@@ -61,7 +61,10 @@ def stage_orders(tables: Tables, sources: tuple[int, ...] = (1, 2, 3)) -> DataFr
 
 def load_orders(fact: DataFrame, candidates: DataFrame, run_ts: datetime) -> DataFrame:
     """Upsert staged candidates into the fact: status and completion date
-    follow the sources under the change rules."""
+    follow the sources under the change rules. The candidates are written
+    once to the shared folder, because the merge reads them in several
+    branches and staging them reads every source."""
+    candidates = materialize(candidates, "fact-candidates")
     return upsert(fact, candidates, keys=FACT_KEYS,
                   tracked=["order_completion_date", "order_status"], id_col="order_id",
                   run_ts=run_ts, what="f_orders")

@@ -65,6 +65,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/_work/{purpose}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the shared folder and read it back.
+
+    Used where a result feeds several branches of a later plan: the
+    expensive lineage runs once, and the plan that follows starts from files
+    that survive the loss of any executor.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class WarehouseStore:
     """Versioned copies of the warehouse tables under ``root``.
 
