@@ -247,7 +247,11 @@ def report_view_ordered(t: Tables, order: list[F.Column] | None = None) -> DataF
                       F.col("craftsman_money").desc_nulls_last(),
                       F.col("craftsman_id").asc_nulls_last()]
     mart = t["craftsman_report_datamart"]
-    return global_position(mart, order, "position").select(*REPORT_COLUMNS, "position")
+    # Rows equal in the chosen order are placed by their remaining columns,
+    # so positions are reproducible.
+    ties = [F.col(c).asc_nulls_last() for c in REPORT_COLUMNS
+            if c not in ("report_period", "craftsman_money", "craftsman_id")]
+    return global_position(mart, order + ties, "position").select(*REPORT_COLUMNS, "position")
 
 
 def global_position(df: DataFrame, order: list[F.Column], name: str) -> DataFrame:
