@@ -2,14 +2,7 @@
 
 import pytest
 
-from loomhouse.plans import (
-    analytics,
-    changes,
-    previews,
-    report,
-    source_checks,
-)
-from loomhouse.plans import facts
+from loomhouse.plans import analytics, changes, facts, previews, report, source_checks
 from loomhouse.sql import reference_sql
 from loomhouse.streaming import people as people_stream
 from loomhouse.streaming import report as report_stream
@@ -32,7 +25,8 @@ for _name in ["enriched_orders", "craftsman_revenue_split_monthly", "order_statu
               "customer_order_summary", "craftsman_revenue_trend", "top_craftsmen_per_month",
               "repeat_customer_share", "monthly_active_people", "customer_age_bands_by_category",
               "completion_days_histogram", "status_date_inconsistencies", "facts_missing_dimensions",
-              "report_view_ordered", "datamart_invariant_violations", "duplicate_dimension_members"]:
+              "report_view_ordered", "datamart_invariant_violations", "duplicate_dimension_members",
+              "report_changes_vs_stored"]:
     JOBS[_name] = getattr(analytics, _name + "_job")
 for _name in ["new_craftsmen", "new_customers", "changed_craftsmen", "changed_customers",
               "craftsman_key_conflicts", "customer_key_conflicts", "new_products", "repriced_products",
@@ -66,8 +60,9 @@ def test_streamed_report_matches_batch_report(spark, con):
     assert got == want, diff(got, want)
 
 
-@pytest.mark.parametrize("name", ["craftsman_monthly_report", "validate_source_rows",
-                                  "new_facts", "lost_null_changes", "cross_source_people"])
+@pytest.mark.parametrize("name", ["craftsman_monthly_report", "validate_source_rows", "new_facts",
+                                  "lost_null_changes", "cross_source_people", "report_view_ordered",
+                                  "report_changes_vs_stored", "unresolved_orders"])
 def test_odd_tables(spark, name):
     """The small copy with NULLs, repeated rows and repeated keys."""
     base = data_dir("odd")
