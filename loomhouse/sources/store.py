@@ -90,10 +90,14 @@ class WarehouseStore:
         self.initial = dict(initial or {})
 
     # writing -----------------------------------------------------------
-    def write(self, df: DataFrame, table: str, version: str) -> str:
+    def write(self, df: DataFrame, table: str, version: str,
+              partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new directory for ``table`` and return its path."""
         path = f"{self.root}/{table}/{version}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
+        writer = df.write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     def record(self, version: str, kind: str, paths: Mapping[str, str]) -> None:
