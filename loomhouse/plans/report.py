@@ -87,20 +87,36 @@ def craftsman_monthly_report(fact: DataFrame, craftsmen: DataFrame, customers: D
     count per distinct day value; a craftsman with a large share of orders
     therefore adds no skew to the shuffle.
     """
+    monthly = monthly_measures(fact, customers, products, as_of)
+    return assemble_report(monthly, craftsmen, category_frequency(fact, products))
+
+
+def monthly_measures(fact: DataFrame, customers: DataFrame, products: DataFrame,
+                     as_of: date) -> DataFrame:
+    """Every report measure but the top category, per craftsman id and month.
+
+    ``fact`` may be a stream: all joins are with static dimensions and every
+    aggregate keeps a bounded buffer per group.
+    """
     rows = (fact.select("craftsman_id", "customer_id", "product_id", "order_id",
                         "order_created_date", "order_completion_date", "order_status")
             .join(customers.select("customer_id", "customer_birthday"), "customer_id")
             .join(products.select("product_id", "product_price"), "product_id"))
-    monthly = (rows.groupBy("craftsman_id", report_period("order_created_date").alias("report_period"))
-               .agg(*revenue_split_aggs(),
-                    F.count("order_id").alias("count_order"),
-                    F.sum(done_revenue()).cast(REVENUE).alias("avg_price_order"),
-                    F.avg(completed_years("customer_birthday", as_of)).cast("double")
-                    .alias("avg_age_customer"),
-                    F.percentile(days_between("order_completion_date", "order_created_date"),
-                                 F.lit(0.5)).cast("double").alias("median_time_order_completed"),
-                    *status_count_aggs()))
-    tops = top_category(fact, products).select(
+    return (rows.groupBy("craftsman_id", report_period("order_created_date").alias("report_period"))
+            .agg(*revenue_split_aggs(),
+                 F.count("order_id").alias("count_order"),
+                 F.sum(done_revenue()).cast(REVENUE).alias("avg_price_order"),
+                 F.avg(completed_years("customer_birthday", as_of)).cast("double")
+                 .alias("avg_age_customer"),
+                 F.percentile(days_between("order_completion_date", "order_created_date"),
+                              F.lit(0.5)).cast("double").alias("median_time_order_completed"),
+                 *status_count_aggs()))
+
+
+def assemble_report(monthly: DataFrame, craftsmen: DataFrame, categories: DataFrame) -> DataFrame:
+    """Report rows from monthly measures, craftsman attributes and the
+    per-craftsman category counts (``craftsman_id, product_type, orders``)."""
+    tops = top_value(categories, ["craftsman_id"], "product_type", "orders").select(
         "craftsman_id", F.col("product_type").alias("top_product_category"))
     people = craftsmen.select("craftsman_id", *person_columns("craftsman"))
     return (monthly.join(people, "craftsman_id")

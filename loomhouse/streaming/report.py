@@ -1,9 +1,14 @@
 """The monthly craftsman report kept current from a stream of order facts.
 
-Each micro-batch appends its facts to the history and recomputes the report
-rows of the craftsmen it touches, all their months, from their whole history
-(the top category spans all months, so a craftsman is the smallest unit that
-can be recomputed). No watermark is used, so late facts are never dropped.
+Two stateful streaming aggregations run over the fact stream joined with
+the static dimensions: the monthly measures per craftsman and month, and
+order counts per craftsman and product type (the top category spans all
+months). Their state holds one aggregation buffer per group, including the
+exact median's per-day counts, so it grows with craftsmen and months, not
+with orders. No watermark is set, so late facts are never dropped; they
+update the groups they belong to. Each micro-batch's updated groups replace
+their rows in a versioned table, and the report is assembled from the two
+tables with the craftsman attributes.
 """
 
 from __future__ import annotations
@@ -14,45 +19,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomhouse.functions import run_clock
-from loomhouse.plans.report import craftsman_monthly_report
-from loomhouse.schemas import CRAFTSMAN_REPORT_DATAMART, F_ORDERS, REPORT_COLUMNS
+from loomhouse.plans.report import assemble_report, category_frequency, monthly_measures
+from loomhouse.schemas import F_ORDERS
 from loomhouse.sources.store import WarehouseStore
 from loomhouse.sources.tables import Tables
 from loomhouse.streaming.common import exactly_once, read_stream, run_available
 
-HISTORY = "fact_history/"
-REPORT = "craftsman_report_datamart"
+
+def _replace_by_key(store: WarehouseStore, table: str, keys: list[str]):
+    """A batch step that replaces the rows of updated groups in ``table``."""
+    def step(updates: DataFrame, version: str) -> None:
+        latest = store.latest_paths()
+        if table in latest:
+            old = updates.sparkSession.read.schema(updates.schema).parquet(latest[table])
+            cond = None
+            for k in keys:
+                term = old[k].eqNullSafe(updates[k])
+                cond = term if cond is None else cond & term
+            merged = old.join(updates, cond, "left_anti").unionByName(updates)
+        else:
+            merged = updates
+        store.commit(version, {table: store.write(merged, table, version)})
+    return step
+
+
+def _latest(spark: SparkSession, store: WarehouseStore, table: str, empty: DataFrame) -> DataFrame:
+    latest = store.latest_paths()
+    return spark.read.schema(empty.schema).parquet(latest[table]) if table in latest else empty
 
 
 def stream_monthly_report(spark: SparkSession, tables: Tables, root: str, as_of: date,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the fact stream to the end of the available data and return the report."""
-    store = WarehouseStore(spark, root)
     facts = read_stream(spark, tables.paths["f_orders"], F_ORDERS, max_files_per_trigger)
-
-    def step(batch: DataFrame, version: str) -> None:
-        records = store.committed_records()
-        history = [r[3] for r in records if r[2].startswith(HISTORY)]
-        reports = sorted((r[0], r[3]) for r in records if r[2] == REPORT)
-        delta = store.write(batch, HISTORY.rstrip("/"), version)
-        all_facts = spark.read.schema(F_ORDERS).parquet(*history, delta)
-        touched = batch.select("craftsman_id").distinct()
-        fresh = craftsman_monthly_report(all_facts.join(touched, "craftsman_id", "left_semi"),
-                                         tables["d_craftsmans"], tables["d_customers"],
-                                         tables["d_products"], as_of)
-        if reports:
-            old = spark.read.schema(CRAFTSMAN_REPORT_DATAMART).parquet(reports[-1][1])
-            report = old.join(touched, "craftsman_id", "left_anti").unionByName(fresh)
-        else:
-            report = fresh
-        store.commit(version, {HISTORY + version: delta,
-                               REPORT: store.write(report.select(*REPORT_COLUMNS), REPORT, version)})
-
-    run_available(facts, exactly_once(store, step), f"{root}/_checkpoint")
-    reports = sorted((r[0], r[3]) for r in store.committed_records() if r[2] == REPORT)
-    if not reports:
-        return spark.createDataFrame([], CRAFTSMAN_REPORT_DATAMART)
-    return spark.read.schema(CRAFTSMAN_REPORT_DATAMART).parquet(reports[-1][1])
+    monthly = monthly_measures(facts, tables["d_customers"], tables["d_products"], as_of)
+    categories = category_frequency(facts, tables["d_products"])
+    monthly_store = WarehouseStore(spark, f"{root}/monthly")
+    category_store = WarehouseStore(spark, f"{root}/categories")
+    run_available(monthly, exactly_once(monthly_store, _replace_by_key(
+        monthly_store, "monthly", ["craftsman_id", "report_period"])),
+        f"{root}/monthly/_checkpoint", output_mode="update")
+    run_available(categories, exactly_once(category_store, _replace_by_key(
+        category_store, "categories", ["craftsman_id", "product_type"])),
+        f"{root}/categories/_checkpoint", output_mode="update")
+    static = spark.read.schema(F_ORDERS).parquet(tables.paths["f_orders"]).limit(0)
+    empty_monthly = monthly_measures(static, tables["d_customers"], tables["d_products"], as_of)
+    empty_categories = category_frequency(static, tables["d_products"])
+    return assemble_report(_latest(spark, monthly_store, "monthly", empty_monthly),
+                           tables["d_craftsmans"],
+                           _latest(spark, category_store, "categories", empty_categories))
 
 
 def stream_monthly_report_job(spark: SparkSession, base: str) -> DataFrame:

@@ -163,3 +163,35 @@ def test_streamed_fact_equals_batch_fact_with_late_files(spark, t):
             (r.order_id if r.order_id in old_ids else None, *[r[c] for c in cols]) for r in df.collect())
 
     assert normal(streamed) == normal(batch)
+
+
+def _split_newest_first(t, name, folder):
+    # A single-partition window is fine on this small test table.
+    key = "order_id"
+    df = t[name].withColumn("_part", F.ntile(3).over(Window.orderBy(F.col(key).desc())))
+    for part in (1, 2, 3):
+        df.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(
+            os.path.join(folder, f"part={part}"))
+    return folder + "/*"
+
+
+def test_streamed_report_equals_batch_report_and_survives_restart(spark, t):
+    from loomhouse.plans.report import craftsman_monthly_report
+    from loomhouse.streaming.report import stream_monthly_report
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    facts = _split_newest_first(t, "f_orders", os.path.join(work, "f_orders"))
+    _, as_of = run_clock(spark)
+    tables = t.with_paths(f_orders=facts)
+    state = os.path.join(work, "state")
+    first = stream_monthly_report(spark, tables, state, as_of, max_files_per_trigger=1)
+    want = craftsman_monthly_report(t["f_orders"], t["d_craftsmans"], t["d_customers"],
+                                    t["d_products"], as_of)
+
+    def rows(df):
+        return collections.Counter(tuple(round(x, 6) if isinstance(x, float) else x for x in r)
+                                   for r in df.collect())
+
+    assert rows(first) == rows(want)
+    again = stream_monthly_report(spark, tables, state, as_of, max_files_per_trigger=1)
+    assert rows(again) == rows(want)
