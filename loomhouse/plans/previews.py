@@ -8,12 +8,11 @@ changes before running it.
 
 from __future__ import annotations
 
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomhouse.functions import is_done, report_period, run_clock, take_if_changed, value_changed
+from loomhouse.functions import is_done, report_period, take_if_changed, value_changed
 from loomhouse.operators.merge import assign_surrogate_ids, matched_pairs, merge_conflicts, new_rows
 from loomhouse.plans.conform import conform_orders, person_candidates, product_candidates, product_records
 from loomhouse.plans.dimensions import DIMENSION_OF_ROLE, PRODUCT_KEYS, person_keys, person_tracked

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomhouse.functions import KNOWN_STATUSES, is_done
-from loomhouse.plans.conform import PERSON_SOURCES, conform_orders, person_records
+from loomhouse.plans.conform import conform_orders, person_records
 from loomhouse.schemas import SOURCE_SCHEMAS, person_columns
 from loomhouse.sources.tables import Tables
 

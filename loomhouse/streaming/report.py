@@ -16,7 +16,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loomhouse.functions import run_clock
 from loomhouse.plans.report import assemble_report, category_frequency, monthly_measures
