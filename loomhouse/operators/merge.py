@@ -1,10 +1,11 @@
 """Keyed upserts and surrogate keys for Parquet tables.
 
 Parquet has no row-level ``MERGE``; a merge is a pure function from the old
-table and the candidate rows to the new table. One full outer join on the
-merge key splits rows into matched, target-only and candidate-only; matched
-rows take candidate values under the change rules, candidate-only rows get
-fresh surrogate ids, and everything is written as a new table version.
+table and the candidate rows to the new table. A left join of the target
+with the candidates on the merge key gives every existing row, updated under
+the change rules where matched; an anti join of the candidates with the
+target's keys gives the rows to insert, which get fresh surrogate ids; the
+union is written as a new table version.
 
 NULLs follow three different rules, on purpose:
 
@@ -97,22 +98,26 @@ def upsert(target: DataFrame, candidates: DataFrame, *, keys: list[str], tracked
     cand = (candidates.select(*[F.col(c).alias(_NEW + c) for c in payload])
             .withColumn("_matched", F.lit(True))
             .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*[_NEW + k for k in keys]))))
-    joined = target.join(cand, _key_condition(target, cand, keys), "full_outer")
+    # Existing rows: every target row once, or once per matching candidate.
+    joined = target.join(cand, _key_condition(target, cand, keys), "left")
 
-    matched = F.col("_matched").isNotNull() & F.col(id_col).isNotNull()
+    matched = F.col("_matched").isNotNull()
     pairs = [(F.col(c), F.col(_NEW + c)) for c in tracked]
     changed = F.lit(False)
     for old, new in pairs:
         changed = changed | value_changed(old, new)
 
-    kept = joined.where(F.col(id_col).isNotNull()).select(*[
+    kept = joined.select(*[
         _guard(matched, F.col("_n"), F.col(id_col), what).alias(id_col) if c == id_col else
         F.when(matched & changed, F.lit(run_ts)).otherwise(F.col(c)).alias(c) if c == stamp_col else
         F.when(matched, take_if_changed(F.col(c), F.col(_NEW + c))).otherwise(F.col(c)).alias(c)
         if c in tracked else F.col(c)
         for c in columns])
 
-    fresh = (joined.where(F.col(id_col).isNull())
+    # New rows: candidates whose key matches no target row; only the target's
+    # key columns are read for this.
+    target_keys = target.select(*keys)
+    fresh = (cand.join(target_keys, _key_condition(target_keys, cand, keys), "left_anti")
              .select(*[F.col(_NEW + c).alias(c) for c in payload]))
     numbered = assign_surrogate_ids(fresh, target if existing_ids is None else existing_ids,
                                     id_col, payload, buckets)

@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # MIN/MAX/COUNT over Parquet answered from file footers (max surrogate ids).
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
