@@ -23,7 +23,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomhouse.functions import lit_like, take_if_changed, value_changed
+from loomhouse.functions import lit_like, value_changed
 
 # Buckets used to number new rows in parallel; the per-bucket offset table
 # has at most this many rows and is broadcast.
@@ -75,7 +75,8 @@ def _guard(matched: Column, multiplicity: Column, value: Column, what: str) -> C
 def upsert(target: DataFrame, candidates: DataFrame, *, keys: list[str], tracked: list[str],
            id_col: str, run_ts: datetime, stamp_col: str = "load_dttm",
            buckets: int = ID_BUCKETS, what: str = "target",
-           existing_ids: DataFrame | None = None) -> DataFrame:
+           existing_ids: DataFrame | None = None, null_safe: bool = False,
+           strict_new_keys: bool = False) -> DataFrame:
     """Merge distinct ``candidates`` into ``target`` and return the new table.
 
     * A target row matches a candidate when every key column is equal and
@@ -92,6 +93,10 @@ def upsert(target: DataFrame, candidates: DataFrame, *, keys: list[str], tracked
     ``candidates`` must hold the key and tracked columns plus any other
     target columns to insert; it is expected to be distinct already. New ids
     start above the largest id of ``existing_ids`` (default: ``target``).
+
+    Options: ``null_safe`` makes NULL keys match NULL keys and counts a
+    change to or from NULL as a change; ``strict_new_keys`` also fails when
+    a new key has several candidates instead of inserting them all.
     """
     columns = target.columns
     payload = [c for c in columns if c not in (id_col, stamp_col)]
@@ -99,26 +104,36 @@ def upsert(target: DataFrame, candidates: DataFrame, *, keys: list[str], tracked
             .withColumn("_matched", F.lit(True))
             .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*[_NEW + k for k in keys]))))
     # Existing rows: every target row once, or once per matching candidate.
-    joined = target.join(cand, _key_condition(target, cand, keys), "left")
+    joined = target.join(cand, _key_condition(target, cand, keys, null_safe), "left")
 
     matched = F.col("_matched").isNotNull()
     pairs = [(F.col(c), F.col(_NEW + c)) for c in tracked]
+    def differs(old: Column, new: Column) -> Column:
+        return ~old.eqNullSafe(new) if null_safe else value_changed(old, new)
+
     changed = F.lit(False)
     for old, new in pairs:
-        changed = changed | value_changed(old, new)
+        changed = changed | differs(old, new)
 
     kept = joined.select(*[
         _guard(matched, F.col("_n"), F.col(id_col), what).alias(id_col) if c == id_col else
         F.when(matched & changed, F.lit(run_ts)).otherwise(F.col(c)).alias(c) if c == stamp_col else
-        F.when(matched, take_if_changed(F.col(c), F.col(_NEW + c))).otherwise(F.col(c)).alias(c)
+        F.when(matched & differs(F.col(c), F.col(_NEW + c)), F.col(_NEW + c)).otherwise(F.col(c)).alias(c)
         if c in tracked else F.col(c)
         for c in columns])
 
     # New rows: candidates whose key matches no target row; only the target's
     # key columns are read for this.
     target_keys = target.select(*keys)
-    fresh = (cand.join(target_keys, _key_condition(target_keys, cand, keys), "left_anti")
-             .select(*[F.col(_NEW + c).alias(c) for c in payload]))
+    fresh = cand.join(target_keys, _key_condition(target_keys, cand, keys, null_safe), "left_anti")
+    if strict_new_keys:
+        # The guard wraps a column that is written, so it cannot be pruned.
+        full_key = F.lit(True)
+        for k in keys:
+            full_key = full_key & F.col(_NEW + k).isNotNull()
+        first = _NEW + payload[0]
+        fresh = fresh.withColumn(first, _guard(full_key, F.col("_n"), F.col(first), what))
+    fresh = fresh.select(*[F.col(_NEW + c).alias(c) for c in payload])
     numbered = assign_surrogate_ids(fresh, target if existing_ids is None else existing_ids,
                                     id_col, payload, buckets)
     inserted = numbered.select(*[
@@ -126,10 +141,11 @@ def upsert(target: DataFrame, candidates: DataFrame, *, keys: list[str], tracked
     return kept.unionByName(inserted)
 
 
-def _key_condition(target: DataFrame, cand: DataFrame, keys: list[str]) -> Column:
+def _key_condition(target: DataFrame, cand: DataFrame, keys: list[str],
+                   null_safe: bool = False) -> Column:
     cond = None
     for k in keys:
-        term = target[k] == cand[_NEW + k]
+        term = target[k].eqNullSafe(cand[_NEW + k]) if null_safe else target[k] == cand[_NEW + k]
         cond = term if cond is None else cond & term
     return cond
 
@@ -180,6 +196,15 @@ def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Col
                            for c, e in assignments.items()})
 
 
+def append_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``INSERT ... VALUES`` with a column list: columns the rows lack are NULL,
+    values are cast to the table's types."""
+    schema = table.schema
+    aligned = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in rows.columns
+                            else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return table.unionByName(aligned)
+
+
 def append_with_next_id(table: DataFrame, values: Mapping[str, object],
                         id_cols: list[str]) -> DataFrame:
     """Append one row whose ``id_cols`` are each the column maximum plus 1

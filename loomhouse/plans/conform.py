@@ -49,6 +49,17 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def union_distinct(*frames: DataFrame) -> DataFrame:
+    """SQL ``UNION``: rows of all inputs once, NULLs equal. Deduplicated once
+    after the union, which costs one shuffle however many inputs there are."""
+    return _union(list(frames)).distinct()
+
+
+def tag_source(df: DataFrame, source_no: int, column: str = "product_source") -> DataFrame:
+    """Add a constant provenance column."""
+    return df.withColumn(column, F.lit(source_no).cast("int"))
+
+
 def person_records(tables: Tables, role: str) -> DataFrame:
     """Every source row's person columns with ``source_no`` and ``local_id``."""
     cols = person_columns(role)
@@ -61,16 +72,16 @@ def person_candidates(tables: Tables, role: str) -> DataFrame:
     """Distinct (name, address, birthday, email) over the three sources, NULLs
     equal. De-duplicated once after the union: one shuffle, with partial
     aggregation in every scan task, so a hot person costs one row per task."""
-    return _union([tables[name].select(*person_columns(role))
-                   for _, name in PERSON_SOURCES[role]]).distinct()
+    return union_distinct(*[tables[name].select(*person_columns(role))
+                            for _, name in PERSON_SOURCES[role]])
 
 
 def product_records(tables: Tables) -> DataFrame:
     """Every source product row tagged with its source and local craftsman."""
     return _union([
-        tables[name].select(F.lit(no).cast("int").alias("product_source"), *PRODUCT_COLUMNS,
-                            F.col("craftsman_id").alias("product_craftsmans"),
-                            F.lit(no != 2).alias("is_order_row"))
+        tag_source(tables[name], no).select(
+            "product_source", *PRODUCT_COLUMNS, F.col("craftsman_id").alias("product_craftsmans"),
+            F.lit(no != 2).alias("is_order_row"))
         for no, name in PRODUCT_SOURCES])
 
 
@@ -79,13 +90,19 @@ def product_candidates(tables: Tables) -> DataFrame:
     return product_records(tables).drop("is_order_row").distinct()
 
 
-def conform_orders(tables: Tables, sources: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+def conform_orders(tables: Tables, sources: tuple[int, ...] = (1, 2, 3),
+                   source2_join: str = "craftsman_and_product") -> DataFrame:
     """One row per source order row in the common order-level schema.
 
     Source 2 orders take craftsman and product columns from the catalogue row
     with the same craftsman and product id; source 3 orders take the person
     rows with their local ids. Missing partners leave NULL columns (left
     joins), several partners repeat the order once per match.
+
+    ``source2_join="craftsman"`` matches source 2 orders to every catalogue
+    row of their craftsman, as the original scripts did; that multiplies
+    each order by the size of its craftsman's catalogue (see
+    ``source2_craftsman_only_fanout``) and is kept only for comparison.
     """
     frames = []
     if 1 in sources:
@@ -99,8 +116,12 @@ def conform_orders(tables: Tables, sources: tuple[int, ...] = (1, 2, 3)) -> Data
     if 2 in sources:
         o = tables["craft_market_orders_customers"].alias("o")
         c = tables["craft_market_masters_products"].alias("c")
-        j = o.join(c, (F.col("o.craftsman_id") == F.col("c.craftsman_id"))
-                   & (F.col("o.product_id") == F.col("c.product_id")), "left")
+        on = F.col("o.craftsman_id") == F.col("c.craftsman_id")
+        if source2_join == "craftsman_and_product":
+            on = on & (F.col("o.product_id") == F.col("c.product_id"))
+        elif source2_join != "craftsman":
+            raise ValueError(f"unknown source2_join: {source2_join}")
+        j = o.join(c, on, "left")
         frames.append(j.select(
             F.lit(2).alias("source_no"), F.col("o.order_id").alias("source_order_id"),
             F.col("o.craftsman_id").alias("craftsman_local_id"),

@@ -114,3 +114,34 @@ def test_append_with_next_id_on_empty_table(spark):
     schema = StructType([StructField("id", LongType()), StructField("day", DateType())])
     out = append_with_next_id(spark.createDataFrame([], schema), {"day": "2024-10-03"}, ["id"])
     assert out.collect() == [(1, D("2024-10-03"))]
+
+
+def test_null_safe_option_matches_null_keys_and_null_changes(spark):
+    t = spark.createDataFrame([(1, "a", None, None, OLD)], DIM)
+    c = spark.createDataFrame([("a", None, "a@x")], CAND)
+    out = upsert(t, c, keys=["name", "birthday"], tracked=["email"], id_col="id", run_ts=RUN,
+                 null_safe=True)
+    assert _rows(out) == [(1, "a", None, "a@x", RUN.replace(tzinfo=None))]
+
+
+def test_strict_option_rejects_new_key_with_two_candidates(spark):
+    t = spark.createDataFrame([], DIM)
+    c = spark.createDataFrame([("n", D("2001-01-01"), "1@x"), ("n", D("2001-01-01"), "2@x")], CAND)
+    out = upsert(t, c, keys=["name", "birthday"], tracked=["email"], id_col="id", run_ts=RUN,
+                 strict_new_keys=True)
+    with pytest.raises(PySparkException):
+        out.collect()
+    nulls = spark.createDataFrame([("n", None, "1@x"), ("n", None, "2@x")], CAND)
+    ok = upsert(t, nulls, keys=["name", "birthday"], tracked=["email"], id_col="id", run_ts=RUN,
+                strict_new_keys=True)
+    assert len(ok.collect()) == 2
+
+
+def test_append_rows_fills_missing_columns(spark):
+    from loomhouse.operators.merge import append_rows
+
+    t = spark.createDataFrame([(1, "a", D("2000-01-01"), "a@x", OLD)], DIM)
+    rows = spark.createDataFrame([(2, "b")], "id int, name string")
+    out = append_rows(t, rows)
+    assert out.schema == t.schema
+    assert _rows(out)[1] == (2, "b", None, None, None)
