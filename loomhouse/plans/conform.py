@@ -100,9 +100,9 @@ def conform_orders(tables: Tables, sources: tuple[int, ...] = (1, 2, 3),
     joins), several partners repeat the order once per match.
 
     ``source2_join="craftsman"`` matches source 2 orders to every catalogue
-    row of their craftsman, as the original scripts did; that multiplies
-    each order by the size of its craftsman's catalogue (see
-    ``source2_craftsman_only_fanout``) and is kept only for comparison.
+    row of their craftsman, an older matching rule that multiplies each
+    order by the size of its craftsman's catalogue (see
+    ``source2_craftsman_only_fanout``); it is kept only for comparison.
     """
     frames = []
     if 1 in sources:

@@ -34,16 +34,18 @@ def person_tracked(role: str) -> list[str]:
 
 
 def load_person_dimension(dim: DataFrame, candidates: DataFrame, role: str,
-                          run_ts: datetime) -> DataFrame:
-    """Upsert distinct person candidates into a person dimension."""
+                          run_ts: datetime, **options) -> DataFrame:
+    """Upsert distinct person candidates into a person dimension
+    (``options``: ``null_safe``, ``strict_new_keys`` of :func:`upsert`)."""
     return upsert(dim, candidates, keys=person_keys(role), tracked=person_tracked(role),
-                  id_col=f"{role}_id", run_ts=run_ts, what=DIMENSION_OF_ROLE[role])
+                  id_col=f"{role}_id", run_ts=run_ts, what=DIMENSION_OF_ROLE[role], **options)
 
 
-def load_product_dimension(dim: DataFrame, candidates: DataFrame, run_ts: datetime) -> DataFrame:
+def load_product_dimension(dim: DataFrame, candidates: DataFrame, run_ts: datetime,
+                           **options) -> DataFrame:
     """Upsert distinct tagged products into the product dimension."""
     return upsert(dim, candidates, keys=PRODUCT_KEYS, tracked=["product_price"],
-                  id_col="product_id", run_ts=run_ts, what="d_products")
+                  id_col="product_id", run_ts=run_ts, what="d_products", **options)
 
 
 def load_craftsmen(tables: Tables, run_ts: datetime) -> DataFrame:

@@ -59,7 +59,7 @@ def stage_orders(tables: Tables, sources: tuple[int, ...] = (1, 2, 3)) -> DataFr
         F.col("sk_customer").alias("customer_id"), *ORDER_COLUMNS).distinct()
 
 
-def load_orders(fact: DataFrame, candidates: DataFrame, run_ts: datetime) -> DataFrame:
+def load_orders(fact: DataFrame, candidates: DataFrame, run_ts: datetime, **options) -> DataFrame:
     """Upsert staged candidates into the fact: status and completion date
     follow the sources under the change rules. The candidates are written
     once to the shared folder, because the merge reads them in several
@@ -67,7 +67,7 @@ def load_orders(fact: DataFrame, candidates: DataFrame, run_ts: datetime) -> Dat
     candidates = materialize(candidates, "fact-candidates")
     return upsert(fact, candidates, keys=FACT_KEYS,
                   tracked=["order_completion_date", "order_status"], id_col="order_id",
-                  run_ts=run_ts, what="f_orders")
+                  run_ts=run_ts, what="f_orders", **options)
 
 
 def stage_source1_orders_job(spark: SparkSession, base: str) -> DataFrame:
