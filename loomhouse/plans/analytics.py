@@ -331,6 +331,25 @@ def report_changes_vs_stored(t: Tables, as_of: date) -> DataFrame:
         F.when(both, changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
 
 
+def customer_cohort_retention(t: Tables) -> DataFrame:
+    """Customers by month of first purchase (cohort) and how many of them buy
+    in each later or equal month, with the share of the cohort.
+
+    Two aggregations: first month per customer, then distinct customers per
+    (cohort, month) over the facts joined to their customer's cohort. The
+    join is on customer id, one row per customer on the small side.
+    """
+    f = t["f_orders"].where(F.col("order_created_date").isNotNull()).select(
+        "customer_id", report_period("order_created_date").alias("report_period"))
+    first = f.groupBy("customer_id").agg(F.min("report_period").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    active = (f.distinct().join(first, "customer_id")
+              .groupBy("cohort", "report_period").agg(F.count(F.lit(1)).alias("active_customers")))
+    return (active.join(sizes, "cohort")
+            .withColumn("retention", (F.col("active_customers") / F.col("cohort_customers")).cast("double"))
+            .select("cohort", "report_period", "cohort_customers", "active_customers", "retention"))
+
+
 def duplicate_dimension_members(t: Tables) -> DataFrame:
     """Members sharing a business key (NULLs equal) with another member."""
     specs = [("d_craftsmans", "craftsman_id", ["craftsman_name", "craftsman_birthday"]),
@@ -391,3 +410,4 @@ report_view_ordered_job = _job(report_view_ordered)
 datamart_invariant_violations_job = _job(datamart_invariant_violations)
 report_changes_vs_stored_job = _job(report_changes_vs_stored, True)
 duplicate_dimension_members_job = _job(duplicate_dimension_members)
+customer_cohort_retention_job = _job(customer_cohort_retention)

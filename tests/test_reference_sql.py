@@ -26,7 +26,7 @@ for _name in ["enriched_orders", "craftsman_revenue_split_monthly", "order_statu
               "repeat_customer_share", "monthly_active_people", "customer_age_bands_by_category",
               "completion_days_histogram", "status_date_inconsistencies", "facts_missing_dimensions",
               "report_view_ordered", "datamart_invariant_violations", "duplicate_dimension_members",
-              "report_changes_vs_stored"]:
+              "report_changes_vs_stored", "customer_cohort_retention"]:
     JOBS[_name] = getattr(analytics, _name + "_job")
 for _name in ["new_craftsmen", "new_customers", "changed_craftsmen", "changed_customers",
               "craftsman_key_conflicts", "customer_key_conflicts", "new_products", "repriced_products",
