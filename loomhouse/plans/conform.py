@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomhouse.operators.skew import salted_join
 from loomhouse.schemas import ORDER_COLUMNS, PRODUCT_COLUMNS, person_columns
 from loomhouse.sources.tables import Tables
 
@@ -135,7 +136,9 @@ def conform_orders(tables: Tables, sources: tuple[int, ...] = (1, 2, 3),
         o = tables["craft_market_orders"].alias("o")
         m = tables["craft_market_craftsmans"].alias("m")
         u = tables["craft_market_customers"].alias("u")
-        j = (o.join(m, F.col("o.craftsman_id") == F.col("m.craftsman_id"), "left")
+        # Salted: one craftsman may own a large share of the orders.
+        j = (salted_join(o, m, F.col("o.craftsman_id") == F.col("m.craftsman_id"), "left",
+                         salt_by=["order_id"])
              .join(u, F.col("o.customer_id") == F.col("u.customer_id"), "left"))
         frames.append(j.select(
             F.lit(3).alias("source_no"), F.col("o.order_id").alias("source_order_id"),

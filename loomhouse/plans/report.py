@@ -23,6 +23,7 @@ from loomhouse.functions import (
     share,
 )
 from loomhouse.operators.rank import frequency, top_value
+from loomhouse.operators.skew import salted_join
 from loomhouse.schemas import REPORT_COLUMNS, REVENUE, SHARE, person_columns
 from loomhouse.sources.tables import Tables
 
@@ -36,8 +37,9 @@ _STATUS_COUNTS = {
 
 def star(fact: DataFrame, craftsmen: DataFrame, customers: DataFrame,
          products: DataFrame) -> DataFrame:
-    """Facts joined to all three dimensions by surrogate (inner joins)."""
-    return (fact.join(craftsmen.drop("load_dttm"), "craftsman_id")
+    """Facts joined to all three dimensions by surrogate (inner joins); the
+    craftsman join is salted because one craftsman may own many facts."""
+    return (salted_join(fact, craftsmen.drop("load_dttm"), ["craftsman_id"], salt_by=["order_id"])
             .join(customers.drop("load_dttm"), "customer_id")
             .join(products.drop("load_dttm"), "product_id"))
 
