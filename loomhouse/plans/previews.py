@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loomhouse.functions import is_done, report_period, take_if_changed, value_changed
 from loomhouse.operators.merge import assign_surrogate_ids, matched_pairs, merge_conflicts, new_rows
+from loomhouse.operators.skew import salted_join
 from loomhouse.plans.conform import conform_orders, person_candidates, product_candidates, product_records
 from loomhouse.plans.dimensions import DIMENSION_OF_ROLE, PRODUCT_KEYS, person_keys, person_tracked
 from loomhouse.plans.facts import FACT_KEYS, PRODUCT_LOOKUP, resolve_orders, stage_orders
@@ -259,7 +260,12 @@ def unresolved_orders(t: Tables) -> DataFrame:
         for a, b in on.items():
             term = out[a] == keys[f"_{name}_{b}"]
             cond = term if cond is None else cond & term
-        out = out.join(keys, cond, "left").drop(*[f"_{name}_{b}" for b in on.values()])
+        if name == "craftsman":
+            # One craftsman may own a large share of the orders.
+            out = salted_join(out, keys, cond, "left", salt_by=["source_no", "source_order_id"])
+        else:
+            out = out.join(keys, cond, "left")
+        out = out.drop(*[f"_{name}_{b}" for b in on.values()])
         flags.append((name, marker))
     missing = {name: F.col(marker).isNull() for name, marker in flags}
     return (out.where(missing["craftsman"] | missing["customer"] | missing["product"])

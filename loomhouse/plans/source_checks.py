@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomhouse.functions import KNOWN_STATUSES, is_done
+from loomhouse.operators.skew import salted_join
 from loomhouse.plans.conform import conform_orders, person_records
 from loomhouse.schemas import SOURCE_SCHEMAS, person_columns
 from loomhouse.sources.tables import Tables
@@ -84,7 +85,8 @@ def orphan_source_references(t: Tables) -> DataFrame:
     for ref, table, col in [("craftsman", "craft_market_craftsmans", "craftsman_id"),
                             ("customer", "craft_market_customers", "customer_id")]:
         known = t[table].select(F.col(col).alias("_known")).where(F.col("_known").isNotNull()).distinct()
-        parts.append(o3.join(known, o3[col] == known["_known"], "left_anti").select(
+        parts.append(salted_join(o3, known, o3[col] == known["_known"], "left_anti",
+                                 salt_by=["order_id"]).select(
             F.lit(3).alias("source_no"), "order_id", F.lit(ref).alias("reference"),
             F.col(col).alias("missing_id")))
     o2 = t["craft_market_orders_customers"]
@@ -136,7 +138,7 @@ def source2_craftsman_only_fanout(t: Tables) -> DataFrame:
     by_cp = cat.where(F.col("craftsman_id").isNotNull() & F.col("product_id").isNotNull()) \
         .groupBy(F.col("craftsman_id").alias("_c2"), F.col("product_id").alias("_p2")) \
         .agg(F.count(F.lit(1)).alias("product_matches"))
-    return (o.join(by_c, o["craftsman_id"] == by_c["_c"], "left")
+    return (salted_join(o, by_c, o["craftsman_id"] == by_c["_c"], "left", salt_by=["order_id"])
             .join(by_cp, (o["craftsman_id"] == by_cp["_c2"]) & (o["product_id"] == by_cp["_p2"]), "left")
             .select("order_id", "craftsman_id",
                     F.coalesce(F.col("catalogue_matches"), F.lit(0)).cast("bigint").alias("catalogue_matches"),
