@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomhouse.operators.skew import salted_join
 from loomhouse.plans.dimensions import DIMENSION_OF_ROLE
 from loomhouse.schemas import CRAFT_MARKET_WIDE, person_columns
 from loomhouse.sources.store import WarehouseStore
@@ -31,8 +32,11 @@ def new_people_stream(wide: DataFrame, tables: Tables) -> DataFrame:
         records = wide.select(F.lit(role).alias("role"), F.col(name).alias("name"),
                               F.col(address).alias("address"), F.col(birthday).alias("birthday"),
                               F.col(email).alias("email"), "order_id")
-        parts.append(records.join(dim, (records["name"] == dim["_n"]) & (records["birthday"] == dim["_b"]),
-                                  "left_anti"))
+        # Adaptive execution does not run inside streaming queries, so the
+        # hot craftsman's records are spread by an explicit salt.
+        parts.append(salted_join(records, dim,
+                                 (records["name"] == dim["_n"]) & (records["birthday"] == dim["_b"]),
+                                 "left_anti", salt_by=["order_id"]))
     return (parts[0].unionByName(parts[1])
             .groupBy("role", "name", "address", "birthday", "email")
             .agg(F.min("order_id").alias("first_order_id")))
