@@ -30,7 +30,9 @@ def connected_components(labels: DataFrame, edges: DataFrame, node: str = "node"
     """
     spark = labels.sparkSession
     work = scratch_path(spark, "components")
-    edges = edges.select(node, key).distinct()
+    # Every round reads the edges twice: write them once.
+    edges.select(node, key).distinct().write.parquet(f"{work}/edges")
+    edges = spark.read.parquet(f"{work}/edges")
     current = labels.select(node, F.col(label).alias("_lab"))
     for round_no in range(MAX_ROUNDS):
         per_key = (edges.join(current, node).groupBy(key).agg(F.min("_lab").alias("_klab")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loomhouse.operators.graph import connected_components
 from loomhouse.plans.conform import PERSON_SOURCES
 from loomhouse.schemas import person_columns
+from loomhouse.sources.store import materialize
 from loomhouse.sources.tables import Tables
 
 
@@ -39,8 +40,10 @@ def record_key() -> F.Column:
 
 
 def person_identity_clusters(t: Tables) -> DataFrame:
-    records = (person_records(t).withColumn("record_key", record_key())
-               .withColumn("node", F.to_json(F.struct("role", "name", "address", "birthday", "email"))))
+    # Records feed the labels, both kinds of links and the final join: write them once.
+    records = materialize(person_records(t).withColumn("record_key", record_key())
+                          .withColumn("node", F.to_json(F.struct("role", "name", "address", "birthday",
+                                                                 "email"))), "identity-records")
     by_email = records.where(F.col("email").isNotNull()).select(
         "node", F.concat_ws("|", F.lit("e"), F.col("role"), F.lower(F.trim(F.col("email")))).alias("key"))
     by_person = records.where(F.col("name").isNotNull() & F.col("birthday").isNotNull()).select(
