@@ -1,8 +1,11 @@
 """Physical plans stay on built-in operators: no Python evaluation, no
 cartesian or nested-loop joins, and the scans are pruned."""
 
+import collections
 import contextlib
+import datetime
 import io
+import re
 
 import pytest
 
@@ -45,3 +48,22 @@ def test_report_scans_only_needed_columns(spark):
     plan = _plan(report.craftsman_monthly_report_job(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<product_id:bigint,product_price:decimal(15,2)>" in plan
     assert "ReadSchema: struct<customer_id:bigint,customer_birthday:date>" in plan
+
+
+def test_craftsman_joins_are_salted(spark):
+    plan = _plan(analytics.enriched_orders_job(spark, data_dir("sf0.001")))
+    assert "Generate" in plan
+    assert re.search(r"Left keys \[2\]: \[craftsman_id#\d+L, _salt#\d+\]", plan)
+
+
+def test_report_does_not_depend_on_partitioning(spark):
+    from loomhouse.sources.tables import Tables
+
+    t = Tables.at(spark, data_dir("sf0.01"))
+    as_of = datetime.date(2025, 1, 1)
+    one = report.craftsman_monthly_report(t["f_orders"].coalesce(1), t["d_craftsmans"].coalesce(1),
+                                          t["d_customers"], t["d_products"], as_of)
+    many = report.craftsman_monthly_report(t["f_orders"].repartition(13, "order_id"),
+                                           t["d_craftsmans"].repartition(5), t["d_customers"].repartition(7),
+                                           t["d_products"].repartition(3), as_of)
+    assert collections.Counter(map(tuple, one.collect())) == collections.Counter(map(tuple, many.collect()))
