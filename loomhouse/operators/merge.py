@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from loomhouse.functions import lit_like, value_changed
 
-# Buckets used to number new rows in parallel; the per-bucket offset table
-# has at most this many rows and is broadcast.
-ID_BUCKETS = 1024
+# Buckets used to number new rows in parallel: each bucket is numbered by one
+# task (about a million rows per bucket for ten billion new rows), and the
+# per-bucket offset table has at most this many rows and is broadcast.
+ID_BUCKETS = 8192
 
 _NEW = "_new_"
 

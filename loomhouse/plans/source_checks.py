@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loomhouse.functions import KNOWN_STATUSES, is_done
 from loomhouse.operators.skew import salted_join
 from loomhouse.plans.conform import conform_orders, person_records
+from loomhouse.sources.store import materialize
 from loomhouse.schemas import SOURCE_SCHEMAS, person_columns
 from loomhouse.sources.tables import Tables
 
@@ -174,23 +175,24 @@ def cross_source_people(t: Tables) -> DataFrame:
             .where(F.col("sources") >= 2))
 
 
-# Largest order-id span handled by one window partition when finding late rows.
-LATE_BLOCK = 1 << 20
-
-
-def late_arriving_orders(t: Tables, lag_days: int = 30, block: int = LATE_BLOCK) -> DataFrame:
+def late_arriving_orders(t: Tables, lag_days: int = 30, blocks: int | None = None) -> DataFrame:
     """Orders created more than ``lag_days`` before the latest creation date
     among rows that arrived earlier (smaller order id) in the same table.
 
     The running maximum is computed in two levels so no task sees a whole
-    table: order ids are cut into fixed-width blocks, each block's maximum is
-    combined into a prefix over blocks (one row per block), and within a
-    block a window over at most ``block`` rows finishes the job.
+    table: rows are range-partitioned by (table, order id) into ``blocks``
+    contiguous blocks of similar size (default: the shuffle partition count),
+    each block's maximum is combined into a prefix over blocks (one row per
+    block), and a window within each block finishes the job. The block
+    assignment is written once, so both levels see the same blocks.
     """
+    spark = t.spark
+    blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = _union([t[table].select(F.lit(no).alias("source_no"), "order_id", "order_created_date")
                    for no, table in [(1, "craft_market_wide"), (2, "craft_market_orders_customers"),
-                                     (3, "craft_market_orders")]]) \
-        .withColumn("_blk", F.floor(F.col("order_id") / F.lit(block)))
+                                     (3, "craft_market_orders")]])
+    rows = materialize(rows.repartitionByRange(blocks, "source_no", "order_id")
+                       .withColumn("_blk", F.spark_partition_id()), "arrival-blocks")
     per_block = rows.groupBy("source_no", "_blk").agg(F.max("order_created_date").alias("_bmax"))
     # One row per block: the prefix window is small even for huge tables.
     earlier_blocks = Window.partitionBy("source_no").orderBy("_blk") \

@@ -195,3 +195,12 @@ def test_streamed_report_equals_batch_report_and_survives_restart(spark, t):
     assert rows(first) == rows(want)
     again = stream_monthly_report(spark, tables, state, as_of, max_files_per_trigger=1)
     assert rows(again) == rows(want)
+
+
+def test_late_arrivals_do_not_depend_on_block_count(t):
+    from loomhouse.plans.source_checks import late_arriving_orders
+
+    def rows(df):
+        return collections.Counter(map(tuple, df.collect()))
+
+    assert rows(late_arriving_orders(t, blocks=1)) == rows(late_arriving_orders(t, blocks=37))
