@@ -17,7 +17,7 @@ its late rows belong to.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +41,21 @@ def month_of(created: str = "order_created_date") -> Column:
     return F.coalesce(report_period(created), F.lit(NO_MONTH))
 
 
+def in_months(months: list[str], created: str = "order_created_date") -> Column:
+    """Rows created in the given months, as date ranges the Parquet scan can
+    use to skip row groups."""
+    cond = F.lit(False)
+    for m in months:
+        if m == NO_MONTH:
+            cond = cond | F.col(created).isNull()
+            continue
+        year, month = int(m[:4]), int(m[5:7])
+        start = date(year, month, 1)
+        end = date(year + month // 12, month % 12 + 1, 1)
+        cond = cond | ((F.col(created) >= F.lit(start)) & (F.col(created) < F.lit(end)))
+    return cond
+
+
 def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     cond = None
     for c in cols:
@@ -94,7 +109,7 @@ class MonthlyState:
         if months is None:
             base = self.initial.where(~month_of().isin(list(stored)))
         else:
-            base = self.initial.where(month_of().isin([m for m in months if m not in stored]))
+            base = self.initial.where(in_months([m for m in months if m not in stored]))
         read = self._read(chosen, F_ORDERS)
         return base if read is None else base.unionByName(read)
 
@@ -133,7 +148,7 @@ def merge_batch(spark: SparkSession, state: MonthlyState, batch: DataFrame, tabl
     affected = fresh.where(non_null).select(*[F.col(k).alias("_k_" + k) for k in FACT_KEYS]).distinct()
     current = state.fact(months)
     keep = current.join(affected, _key_match(current, affected), "left_anti")
-    initial = state.initial.where(month_of().isin(months))
+    initial = state.initial.where(in_months(months))
     target = initial.join(affected, _key_match(initial, affected), "left_semi")
     keyed = all_seen.join(affected, _key_match(all_seen, affected), "left_semi")
     redo = upsert(target, keyed.unionByName(fresh.where(~non_null)), keys=FACT_KEYS,
