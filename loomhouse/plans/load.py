@@ -43,13 +43,18 @@ def job_store(spark: SparkSession, base: str, job: str) -> WarehouseStore:
     return WarehouseStore(spark, f"{shared_root(spark)}/{job}/{key}", initial)
 
 
+# Tables written with one directory per value of a column, for readers that
+# filter on it (the datamart is read by month).
+PARTITIONED_BY = {"craftsman_report_datamart": ["report_period"]}
+
+
 def write_once(store: WarehouseStore, table: str, version: str,
                build: Callable[[], DataFrame]) -> str:
     """Write ``table`` for ``version`` unless an earlier attempt finished it."""
     done = store.stage_paths(version).get(table)
     if done:
         return done
-    return store.write_stage(build(), table, version)
+    return store.write_stage(build(), table, version, PARTITIONED_BY.get(table))
 
 
 def run_load(spark: SparkSession, sources: Tables, store: WarehouseStore,

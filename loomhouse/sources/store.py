@@ -105,8 +105,9 @@ class WarehouseStore:
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.root}/_manifests"))
 
-    def write_stage(self, df: DataFrame, table: str, version: str) -> str:
-        path = self.write(df, table, version)
+    def write_stage(self, df: DataFrame, table: str, version: str,
+                    partition_by: list[str] | None = None) -> str:
+        path = self.write(df, table, version, partition_by)
         self.record(version, "stage", {table: path})
         return path
 

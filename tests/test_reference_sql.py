@@ -2,7 +2,7 @@
 
 import pytest
 
-from loomhouse.plans import analytics, changes, facts, previews, report, source_checks
+from loomhouse.plans import analytics, changes, facts, load, previews, report, source_checks
 from loomhouse.sql import reference_sql
 from loomhouse.streaming import people as people_stream
 from loomhouse.streaming import report as report_stream
@@ -17,6 +17,9 @@ JOBS = {
     "update_orders_for_craftsman": changes.update_orders_for_craftsman_job,
     "append_order_with_next_id": changes.append_order_with_next_id_job,
     "apply_source_changes": changes.apply_source_changes_job,
+    "refresh_report_datamart": load.refresh_report_datamart_job,
+    "log_report_load": load.log_report_load_job,
+    "write_warehouse_version": load.write_warehouse_version_job,
 }
 for _name in ["enriched_orders", "craftsman_revenue_split_monthly", "order_status_counts_monthly",
               "customer_age_monthly", "median_completion_days_monthly",
