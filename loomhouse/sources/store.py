@@ -88,6 +88,7 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial = dict(initial or {})
+        self._cached: list[tuple[str, str, str, str]] | None = None
 
     # writing -----------------------------------------------------------
     def write(self, df: DataFrame, table: str, version: str,
@@ -104,6 +105,7 @@ class WarehouseStore:
         rows = [(version, kind, table, path) for table, path in paths.items()]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.root}/_manifests"))
+        self._cached = None
 
     def write_stage(self, df: DataFrame, table: str, version: str,
                     partition_by: list[str] | None = None) -> str:
@@ -117,11 +119,18 @@ class WarehouseStore:
 
     # reading -----------------------------------------------------------
     def _records(self) -> list[tuple[str, str, str, str]]:
-        try:
-            df = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifests")
-            return [tuple(r) for r in df.collect()]
-        except AnalysisException:
-            return []
+        """All manifest records. They are re-read after every append by this
+        store; call :meth:`refresh` to see appends by other writers."""
+        if self._cached is None:
+            try:
+                df = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifests")
+                self._cached = [tuple(r) for r in df.collect()]
+            except AnalysisException:
+                self._cached = []
+        return self._cached
+
+    def refresh(self) -> None:
+        self._cached = None
 
     def committed_records(self) -> list[tuple[str, str, str, str]]:
         """(version, kind, table, path) of every committed table version."""
