@@ -54,7 +54,13 @@ def write_once(store: WarehouseStore, table: str, version: str,
     done = store.stage_paths(version).get(table)
     if done:
         return done
-    return store.write_stage(build(), table, version, PARTITIONED_BY.get(table))
+    df = build()
+    columns = PARTITIONED_BY.get(table)
+    if columns:
+        # The datamart holds one row per craftsman and month: one task per
+        # month writes it as one file per month directory.
+        df = df.repartition(*columns)
+    return store.write_stage(df, table, version, columns)
 
 
 def run_load(spark: SparkSession, sources: Tables, store: WarehouseStore,
