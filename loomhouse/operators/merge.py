@@ -108,13 +108,13 @@ def upsert(target: DataFrame, candidates: DataFrame, *, keys: list[str], tracked
     joined = target.join(cand, _key_condition(target, cand, keys, null_safe), "left")
 
     matched = F.col("_matched").isNotNull()
-    pairs = [(F.col(c), F.col(_NEW + c)) for c in tracked]
+
     def differs(old: Column, new: Column) -> Column:
         return ~old.eqNullSafe(new) if null_safe else value_changed(old, new)
 
     changed = F.lit(False)
-    for old, new in pairs:
-        changed = changed | differs(old, new)
+    for c in tracked:
+        changed = changed | differs(F.col(c), F.col(_NEW + c))
 
     kept = joined.select(*[
         _guard(matched, F.col("_n"), F.col(id_col), what).alias(id_col) if c == id_col else

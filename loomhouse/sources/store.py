@@ -49,12 +49,18 @@ def shared_root(spark: SparkSession) -> str:
     """The folder where jobs keep their versions and intermediate tables.
 
     ``loomhouse.warehouse.dir`` when set, else a folder inside the cluster's
-    ``spark.checkpoint.dir``, else inside ``spark.sql.warehouse.dir``.
+    checkpoint directory (``spark.checkpoint.dir`` or the one set on the
+    context), else inside ``spark.sql.warehouse.dir``.
     """
     explicit = spark.conf.get(ROOT_CONF, None)
     if explicit:
         return explicit.rstrip("/")
     checkpoint = spark.conf.get("spark.checkpoint.dir", None)
+    if not checkpoint:
+        try:
+            checkpoint = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            checkpoint = None
     if checkpoint:
         return checkpoint.rstrip("/") + "/loomhouse"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/loomhouse"
