@@ -101,3 +101,27 @@ def test_staging_ignores_source_order_ids(spark):
     src, wh = _load(spark, rows)
     staged = stage_orders(src.with_paths(**wh.paths))
     assert staged.count() == 5
+
+
+def test_removed_rows_stay_and_a_rename_adds_a_member_and_a_fact(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first_rows = worked_example_sources()
+    base1 = write_tables(spark, os.path.join(work, "v1"), first_rows)
+    store = WarehouseStore(spark, os.path.join(work, "wh"),
+                           {n: table_path(base1, n) for n in WAREHOUSE_SCHEMAS})
+    run_load(spark, Tables.at(spark, base1), store, RUN, RUN.date())
+    second_rows = worked_example_sources()
+    dee = ("Dee", *DI[1:])
+    mug = ("mug", "blue mug", "kitchen", "100")
+    # Order 3 is gone from source 1 and order 2's customer is renamed.
+    second_rows["craft_market_wide"] = [
+        _wide(1, mug, CY, "2024-09-01", "2024-09-04", "done"),
+        _wide(2, mug, dee, "2024-09-10", "2024-09-16", "done", 2),
+    ]
+    base2 = write_tables(spark, os.path.join(work, "v2"), second_rows)
+    later = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    wh = Tables(spark, run_load(spark, Tables.at(spark, base2), store, later, later.date()))
+    assert sorted(r.customer_name for r in wh["d_customers"].collect()) == ["Cy", "Dee", "Di"]
+    assert wh["f_orders"].count() == 6
+    bowl = wh["d_products"].where("product_name = 'bowl'").select("product_id")
+    assert wh["f_orders"].join(bowl, "product_id").count() == 1
