@@ -204,3 +204,44 @@ def test_late_arrivals_do_not_depend_on_block_count(t):
         return collections.Counter(map(tuple, df.collect()))
 
     assert rows(late_arriving_orders(t, blocks=1)) == rows(late_arriving_orders(t, blocks=37))
+
+
+def test_people_stream_over_late_files_equals_batch(spark, t):
+    from loomhouse.streaming.people import new_people_stream, stream_new_people
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wide = _split_newest_first(t, "craft_market_wide", os.path.join(work, "wide"))
+    got = stream_new_people(spark, t.with_paths(craft_market_wide=wide), os.path.join(work, "state"),
+                            max_files_per_trigger=1)
+    want = new_people_stream(t["craft_market_wide"], t)
+    assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, want.collect()))
+
+
+def test_fact_stream_resumes_after_a_stop(spark, t):
+    """Stop after the first files, add the rest, restart on the same state."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = os.path.join(work, "state")
+    names = ["craft_market_wide", "craft_market_orders_customers", "craft_market_orders"]
+    staged = {}
+    for name in names:
+        df = t[name].withColumn("_part", F.ntile(2).over(Window.orderBy(F.col("order_id"))))
+        staged[name] = df
+        df.where(F.col("_part") == 1).drop("_part").coalesce(1).write.parquet(
+            os.path.join(work, name, "part=1"))
+    tables = t.with_paths(**{n: os.path.join(work, n) + "/*" for n in names})
+    stream_orders_to_fact(spark, tables, state)
+    for name in names:
+        staged[name].where(F.col("_part") == 2).drop("_part").coalesce(1).write.parquet(
+            os.path.join(work, name, "part=2"))
+    resumed = stream_orders_to_fact(spark, tables, state)
+    run_ts, _ = run_clock(spark)
+    batch = load_orders(t["f_orders"], stage_orders(t), run_ts)
+    cols = ["product_id", "craftsman_id", "customer_id", "order_created_date", "order_completion_date",
+            "order_status"]
+    old_ids = {r.order_id for r in t["f_orders"].select("order_id").collect()}
+
+    def normal(df):
+        return collections.Counter(
+            (r.order_id if r.order_id in old_ids else None, *[r[c] for c in cols]) for r in df.collect())
+
+    assert normal(resumed) == normal(batch)
