@@ -23,7 +23,13 @@ def t(spark):
     return Tables.at(spark, data_dir("sf0.01"))
 
 
-def test_approx_distinct_customers(t):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def t_any(spark, request):
+    return Tables.at(spark, data_dir(request.param))
+
+
+def test_approx_distinct_customers(t_any):
+    t = t_any
     got = {(r.craftsman_id, r.report_period): r.approx_customers
            for r in approx.approx_distinct_customers_monthly(t).collect()}
     exact = {(r.craftsman_id, r.p): r.n for r in t["f_orders"].where(F.col("order_created_date").isNotNull())
@@ -68,7 +74,8 @@ def test_approx_price_quantiles(t):
             assert _rank_ok(values, v, q)
 
 
-def test_approx_top_craftsmen(t):
+def test_approx_top_craftsmen(t_any):
+    t = t_any
     counts = collections.Counter(r.craftsman_id for r in t["craft_market_wide"].select("craftsman_id").collect()
                                  if r.craftsman_id is not None)
     got = {r.craftsman_id: r.approx_orders for r in approx.approx_top_craftsmen(t).collect()}
@@ -80,7 +87,8 @@ def test_approx_top_craftsmen(t):
         assert set(heavy) <= set(got)
 
 
-def test_identity_clusters_match_union_find(t):
+def test_identity_clusters_match_union_find(t_any):
+    t = t_any
     got = identity.person_identity_clusters(t).collect()
     records = [(r.role, r.name, r.address, r.birthday, r.email) for r in got]
     assert len(records) == len(set(records))
