@@ -120,7 +120,8 @@ def test_identity_clusters_match_union_find(t_any):
         assert r.cluster_id == smallest[find(i)]
 
 
-def test_completion_model_beats_type_median(t):
+def test_completion_model_beats_type_median(t_any):
+    t = t_any
     enriched = star(t["f_orders"], t["d_craftsmans"], t["d_customers"], t["d_products"])
     rows = model.training_rows(enriched)
     held = F.pmod(F.xxhash64("order_id"), F.lit(5)) == 0
