@@ -49,8 +49,13 @@ PARTITIONED_BY = {"craftsman_report_datamart": ["report_period"]}
 
 
 def write_once(store: WarehouseStore, table: str, version: str,
-               build: Callable[[], DataFrame]) -> str:
-    """Write ``table`` for ``version`` unless an earlier attempt finished it."""
+               build: Callable[[], DataFrame], record: bool = True) -> str:
+    """Write ``table`` for ``version`` unless an earlier attempt finished it.
+
+    With ``record=False`` the table is not marked as a finished stage: used
+    for the last stage of a run, which the run's commit covers at once and
+    which is cheap and safe to recompute after a stop.
+    """
     done = store.stage_paths(version).get(table)
     if done:
         return done
@@ -60,6 +65,8 @@ def write_once(store: WarehouseStore, table: str, version: str,
         # The datamart holds one row per craftsman and month: one task per
         # month writes it as one file per month directory.
         df = df.repartition(*columns)
+    if not record:
+        return store.write(df, table, version, columns)
     return store.write_stage(df, table, version, columns)
 
 
@@ -96,7 +103,7 @@ def run_load(spark: SparkSession, sources: Tables, store: WarehouseStore,
                                                     report)
     paths["load_dates_craftsman_report_datamart"] = write_once(
         store, "load_dates_craftsman_report_datamart", version,
-        lambda: append_load_log(previous["load_dates_craftsman_report_datamart"], run_ts))
+        lambda: append_load_log(previous["load_dates_craftsman_report_datamart"], run_ts), record=False)
     store.commit(version, paths)
     return paths
 
