@@ -73,7 +73,12 @@ def _dimension_job(spark: SparkSession, base: str, table: str, build, run_ts) ->
     run_ts, _ = run_clock(spark, run_ts)
     store = job_store(spark, base, f"load_{table}")
     version = version_id(run_ts)
-    path = write_once(store, table, version, lambda: build(Tables.at(spark, base), run_ts))
+    if version in store.committed_versions():
+        return store.read(table)
+    # One stage: the commit covers it, and a rerun after a stop recomputes the
+    # same rows from the same stored tables.
+    path = write_once(store, table, version, lambda: build(Tables.at(spark, base), run_ts),
+                      record=False)
     store.commit(version, {table: path})
     return store.read(table)
 

@@ -95,8 +95,11 @@ def load_orders_fact_job(spark: SparkSession, base: str,
     run_ts, _ = run_clock(spark, run_ts)
     store = job_store(spark, base, "load_f_orders")
     version = version_id(run_ts)
+    if version in store.committed_versions():
+        return store.read("f_orders")
     tables = Tables.at(spark, base)
     path = write_once(store, "f_orders", version,
-                      lambda: load_orders(tables["f_orders"], stage_orders(tables), run_ts))
+                      lambda: load_orders(tables["f_orders"], stage_orders(tables), run_ts),
+                      record=False)
     store.commit(version, {"f_orders": path})
     return store.read("f_orders")

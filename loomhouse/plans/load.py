@@ -124,13 +124,16 @@ def refresh_report_datamart_job(spark: SparkSession, base: str, run_ts: datetime
     run_ts, as_of = run_clock(spark, run_ts, as_of)
     store = job_store(spark, base, "refresh_report_datamart")
     version = version_id(run_ts)
+    if version in store.committed_versions():
+        return store.read("craftsman_report_datamart")
     t = Tables.at(spark, base)
     fresh = craftsman_monthly_report(t["f_orders"], t["d_craftsmans"], t["d_customers"],
                                      t["d_products"], as_of)
     mart = write_once(store, "craftsman_report_datamart", version,
                       lambda: refresh_datamart(t["craftsman_report_datamart"], fresh))
     log = write_once(store, "load_dates_craftsman_report_datamart", version,
-                     lambda: append_load_log(t["load_dates_craftsman_report_datamart"], run_ts))
+                     lambda: append_load_log(t["load_dates_craftsman_report_datamart"], run_ts),
+                     record=False)
     store.commit(version, {"craftsman_report_datamart": mart,
                            "load_dates_craftsman_report_datamart": log})
     return store.read("craftsman_report_datamart")

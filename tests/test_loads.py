@@ -57,3 +57,11 @@ def test_conflicting_load_fails_and_publishes_nothing(spark):
     assert store.committed_versions() == []
     assert store.stage_paths(version_id(run_ts)) == {}
     assert store.latest_paths()["d_craftsmans"].endswith("d_craftsmans.parquet")
+
+
+def test_rerun_with_the_same_stamp_returns_the_committed_version(spark):
+    run_ts = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    base = data_dir("sf0.01")
+    first = dimensions.load_customers_dimension_job(spark, base, run_ts=run_ts).collect()
+    again = dimensions.load_customers_dimension_job(spark, base, run_ts=run_ts).collect()
+    assert collections.Counter(map(tuple, first)) == collections.Counter(map(tuple, again))
