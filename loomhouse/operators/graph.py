@@ -1,11 +1,15 @@
-"""Connected components of a record-to-key graph, by iterated min-label propagation.
-
-Records that share a key are linked; components are the transitive closure.
-Each round sends every record's label to its keys (minimum per key) and back
-(minimum per record): two aggregations with map-side partial minima, so a
-key shared by a very large group costs one row per task in the shuffle.
-Rounds repeat until no label changes; each round's labels are written to the
-shared folder and read back, which keeps the plan from growing.
+"""Connected components by alternating star contractions.
+
+Each round replaces links by shorter ones with the same components: first
+every node hands its larger neighbours its smallest one, then its smaller
+neighbours. The distance to a component's smallest node halves about every
+round, so a chain of thousands of links takes a handful of rounds. The loop
+ends when a round changes nothing; there is no limit on the rounds.
+
+Both steps are minima with map-side partial aggregation, and the joins back to
+the links are left joins on the link side, which adaptive execution can split
+when one node has very many links. Each round's links are written to the
+shared folder, which keeps the plan from growing and survives lost executors.
 """
 
 from __future__ import annotations
@@ -13,11 +17,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomhouse.sources.store import scratch_path
+from loomhouse.sources.store import materialize
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def _larger_neighbours(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m"))
+    return (both.join(least, "u").where("v > u")
+            .select(F.col("v").alias("u"), F.least("m", "u").alias("v")))
+
+
+def _smaller_neighbours(links: DataFrame) -> DataFrame:
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    moved = links.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.withColumnRenamed("m", "v")).distinct()
+
 
-# A guard against a logic error, far above the diameter of real identity
-# graphs; reaching it raises instead of returning partial components.
-MAX_ROUNDS = 200
+def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node with a link to another one; the
+    component is its smallest node. Links from or to NULL are ignored."""
+    links = materialize(links.where(F.col(left) != F.col(right))
+                        .select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
+                        .distinct(), "links")
+    before = _fingerprint(links)
+    while True:
+        links = materialize(_smaller_neighbours(_larger_neighbours(links).distinct()), "links")
+        after = _fingerprint(links)
+        if after == before:
+            break
+        before = after
+    return (links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))
 
 
 def connected_components(labels: DataFrame, edges: DataFrame, node: str = "node",
@@ -28,23 +62,9 @@ def connected_components(labels: DataFrame, edges: DataFrame, node: str = "node"
     (node, key). Nodes sharing a key are connected. Returns (node, component)
     where component is the smallest label in the node's component.
     """
-    spark = labels.sparkSession
-    work = scratch_path(spark, "components")
-    # Every round reads the edges twice: write them once.
-    edges.select(node, key).distinct().write.parquet(f"{work}/edges")
-    edges = spark.read.parquet(f"{work}/edges")
-    current = labels.select(node, F.col(label).alias("_lab"))
-    for round_no in range(MAX_ROUNDS):
-        per_key = (edges.join(current, node).groupBy(key).agg(F.min("_lab").alias("_klab")))
-        pulled = (edges.join(per_key, key).groupBy(node).agg(F.min("_klab").alias("_new")))
-        nxt = (current.join(pulled, node, "left")
-               .select(node, F.least(F.col("_lab"), F.coalesce(F.col("_new"), F.col("_lab")))
-                       .alias("_lab"), (F.col("_new") < F.col("_lab")).alias("_moved")))
-        path = f"{work}/round={round_no}"
-        nxt.write.parquet(path)
-        written = spark.read.parquet(path)
-        moved = written.where(F.col("_moved")).limit(1).count()
-        current = written.drop("_moved")
-        if moved == 0:
-            return current.withColumnRenamed("_lab", "component")
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
+    hubs = edges.groupBy(key).agg(F.min(node).alias("_hub"))
+    roots = linked_components(edges.join(hubs, key), node, "_hub")
+    rooted = (labels.join(roots.select(F.col("node").alias(node), F.col("component").alias("_root")), node, "left")
+              .select(node, label, F.coalesce("_root", node).alias("_root")))
+    least = rooted.groupBy("_root").agg(F.min(label).alias("component"))
+    return rooted.join(least, "_root").select(node, "component")
