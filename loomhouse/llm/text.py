@@ -113,6 +113,21 @@ def word_hashes(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
     return run_hashes(byte_values(data), begins, ends, "byte"), first
 
 
+def shingle_rows(data: np.ndarray, rows: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's distinct shingles in order of their hashes, how often each occurs,
+    and the rows' offsets. A-Z count as a-z. A row of fewer than ``words`` words is one shingle."""
+    values, word = word_hashes(lower_ascii(data), rows)
+    size = np.diff(word)
+    count = np.where(size, np.maximum(size - words + 1, 1), 0)
+    row = np.repeat(np.arange(len(size)), count)
+    begin = word[:-1][row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    shingles = run_hashes(values, begin, np.minimum(begin + words, word[1:][row]), "word")
+    order = np.lexsort((shingles, row))
+    shingles, row = shingles[order], row[order]
+    new = np.flatnonzero(np.r_[True, (shingles[1:] != shingles[:-1]) | (row[1:] != row[:-1])][: len(row)])
+    return shingles[new], np.diff(np.r_[new, len(row)]), np.searchsorted(row[new], np.arange(len(size) + 1))
+
+
 class Memo(dict):
     """Remembers ``make(key)`` for the first ``limit`` keys; later ones are made again each time."""
 
