@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomhouse.llm.text import KeyFilter, mix, read_documents, shingle_rows, text_blocks, text_key, run_hashes
@@ -207,32 +207,55 @@ def _described(words: int):
             for row, data, rows in text_blocks(batch.column("text")):
                 shingles, sets = shingle_sets(data, rows, words)
                 part = batch.slice(row, len(rows) - 1)
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "text_key": part.column("text_key").cast(pa.binary()),
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "row_key": part.column("row_key").cast(pa.binary()),
                                        "n_shingles": np.diff(sets), "member": set_keys(shingles, sets)})
     return scan
 
 
+def row_key() -> Column:
+    """A digest of a document's id and text."""
+    return text_key(F.concat_ws(":", F.col("doc_id").cast("string"), F.lit(""), F.coalesce("text", F.lit(""))))
+
+
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """One row per document: doc_id, text_key, n_shingles, component_id.
+    """One row per document: doc_id, row_key, n_shingles, component_id and component.
 
     ``component_id`` is the smallest doc_id that links lead to, the document's
-    own included. Words are runs of characters other than ASCII blanks; A-Z
-    count as a-z. A text of fewer than ``words`` words is one shingle. Texts
-    without words, null ones included, have none and link with nothing.
-    Repeated rows link with each other. A null doc_id is never the smallest,
-    and a component of such rows only has a null id.
+    own included; ``component`` names the component itself. Words are runs of
+    characters other than ASCII blanks; A-Z count as a-z. A text of fewer than
+    ``words`` words is one shingle. Texts without words, null ones included,
+    have none, link with nothing and have no component. Repeated rows link with
+    each other. A null doc_id is never the smallest; where all are null,
+    component_id is too.
     """
     id_type = dict(docs.dtypes)["doc_id"]
     described = materialize(
-        docs.select("doc_id", text_key("text").alias("text_key"), "text")
-        .mapInArrow(_described(words), f"doc_id {id_type}, text_key binary, n_shingles long, member long"), "shingles")
+        docs.select("doc_id", row_key().alias("row_key"), "text")
+        .mapInArrow(_described(words), f"doc_id {id_type}, row_key binary, n_shingles long, member long"), "shingles")
+    roots = similar_sets(docs, words, percent).withColumnRenamed("node", "member")
     grouped = (described.where("n_shingles > 0").groupBy("member").agg(F.min("doc_id").alias("least"))
-               .join(similar_sets(docs, words, percent).withColumnRenamed("node", "member"), "member", "left")
-               .withColumn("component", F.coalesce("component", "member")))
-    named = grouped.select("member", F.min("least").over(Window.partitionBy("component")).alias("component_id"))
+               .join(roots, "member", "left").withColumn("component", F.coalesce("component", "member")))
+    least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+    named = grouped.select("member", "component").join(least, "component")
+    some = F.col("n_shingles") > 0
     return (described.join(named, "member", "left")
-            .select("doc_id", "text_key", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", "row_key", "n_shingles", F.when(some, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                    F.when(some, F.col("component")).alias("component")))
+
+
+def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one row of each component: that with the smallest doc_id.
+
+    Texts without words all stay. Of rows with the same id, the one with the
+    smaller digest stays.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = (similar_documents(docs, words, percent).where(F.col("component").isNotNull())
+            .groupBy("component").agg(first.alias("_row_key")).select("_row_key"))
+    some = F.coalesce("text", F.lit("")).rlike(r"[^ \t\n\x0B\f\r]")
+    chosen = (docs.where(some).withColumn("_row_key", row_key()).join(kept, "_row_key", "left_semi")
+              .dropDuplicates(["_row_key"]).select(*docs.columns))
+    return chosen.unionByName(docs.where(~some))
 
 
 def similar_documents_report(spark: SparkSession, base: str) -> DataFrame:
