@@ -56,7 +56,7 @@ def _size_classes(percent: int, largest: int) -> np.ndarray:
 
 
 def part_keys(shingles: np.ndarray, sets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(set index, key) of every non-empty part of every set."""
+    """(set index, key) of every part of every set that is large enough to tell."""
     size = np.diff(sets)
     ends = _size_classes(percent, int(size.max(initial=0)))
     found = []
@@ -64,7 +64,9 @@ def part_keys(shingles: np.ndarray, sets: np.ndarray, percent: int) -> tuple[np.
         class_no = np.searchsorted(ends, size) + step
         # The most shingles by which linked sets of the class can differ.
         differ = (100 - percent) * (200 * ends[np.minimum(class_no, len(ends) - 1)] // (100 + percent)) // 100
-        parts = differ + 1 + np.where(differ > 0, 1 + differ // 8, 0)
+        parts = differ + 1 + np.where(differ > 0, 1 + differ // 4, 0)
+        # A part of one shingle says little: it would tie all texts with a common line together.
+        least = np.where(differ > 0, 2, 1)
         todo, level = np.flatnonzero(size), 0
         while len(todo):
             base = np.r_[0, np.cumsum(parts[todo])]
@@ -74,13 +76,13 @@ def part_keys(shingles: np.ndarray, sets: np.ndarray, percent: int) -> tuple[np.
             slot = base[own] + dealt.astype(np.int64)
             total = np.zeros(base[-1], np.uint64)
             np.add.at(total, slot, mix(shingles[at]))
-            filled = np.bincount(slot, minlength=base[-1]) > 0
             owner = np.repeat(np.arange(len(todo)), parts[todo])
+            filled = np.bincount(slot, minlength=base[-1]) >= least[todo][owner]
             part = np.arange(base[-1]) - base[owner]
             tag = (class_no[todo][owner] * 64 + level) * (1 << 32) + part
             keys = mix(total ^ mix(tag.astype(np.uint64)))
             found.append((todo[owner[filled]], keys[filled]))
-            # If the parts on which a set can agree with another may all be empty, deal it out again.
+            # If the parts on which a set can agree with another may all be too small, deal it out again.
             empty = parts[todo] - np.bincount(owner[filled], minlength=len(todo))
             todo, level = todo[empty >= parts[todo] - differ[todo]], level + 1
     owners, keys = (np.concatenate(x) for x in zip(*found))
@@ -112,41 +114,55 @@ def _set_rows(words: int, wanted: KeyFilter):
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set of distinct tokens the smallest index of a set it is linked with, directly or not."""
-    size = np.array([len(s) for s in sets])
-    tokens, offset = np.unique(np.concatenate(sets), return_inverse=True)[1], np.r_[0, np.cumsum(size)]
-    marked = np.zeros(tokens.max() + 1, bool)
-    root = np.arange(len(sets))
-
-    def members_tokens(members: np.ndarray) -> np.ndarray:
-        n = size[members]
-        return tokens[np.repeat(offset[members] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+    size, n = np.array([len(s) for s in sets]), len(sets)
+    offset, row = np.r_[0, np.cumsum(size)], np.repeat(np.arange(n), size)
+    _, tokens, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Rare tokens come first: linked sets share one of the first tokens, so many that the rest is below the threshold.
+    tokens = np.argsort(np.argsort(counts, kind="stable"))[tokens]
+    tokens = tokens[np.lexsort((tokens, row))]
+    early = np.flatnonzero(np.arange(len(tokens)) - offset[row] <= size[row] - (percent * size[row] + 99) // 100)
+    early_offset = np.searchsorted(early, offset)
+    by_token = early[np.argsort(tokens[early], kind="stable")]
+    holders, token_offset = row[by_token], np.searchsorted(tokens[by_token], np.arange(len(counts) + 1))
+    marked, root, group_of = np.zeros(len(counts), bool), np.arange(n), np.full(n, -1)
+
+    def slices(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        length = end - begin
+        return np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+    def candidates(members: np.ndarray) -> np.ndarray:
+        """Sets that share an early token with one of the members."""
+        known = np.unique(tokens[early[slices(early_offset[members], early_offset[members + 1])]])
+        return np.unique(holders[slices(token_offset[known], token_offset[known + 1])])
 
     def overlaps(of: np.ndarray, members: np.ndarray) -> np.ndarray:
         """How many tokens of each member are among ``of``."""
         marked[of] = True
-        n = np.add.reduceat(marked[members_tokens(members)], np.cumsum(size[members]) - size[members], dtype=np.int64)
+        found = marked[tokens[slices(offset[members], offset[members + 1])]]
         marked[of] = False
-        return n
+        return np.add.reduceat(found, np.cumsum(size[members]) - size[members], dtype=np.int64)
 
     def linked(one: int, members: np.ndarray) -> np.ndarray:
         common = overlaps(tokens[offset[one]: offset[one + 1]], members)
         return 100 * common >= percent * (size[one] + size[members] - common)
 
-    groups, left = [], np.arange(len(sets))
-    while len(left):
-        near = linked(left[0], left)
-        groups.append(left[near])
-        root[left[near]] = left[0]
-        left = left[~near]
-    for k, group in enumerate(groups[:-1]):
-        # Later groups' sets, as queries against this group's column of the matrix.
-        queries = np.concatenate(groups[k + 1:])
-        queries = queries[root[queries] != root[group[0]]]
+    groups = []
+    for one in range(n):
+        if group_of[one] < 0:
+            near = candidates(np.array([one]))
+            near = near[group_of[near] < 0]
+            group = near[linked(one, near)] if len(near) > 1 else near
+            group_of[group], root[group] = len(groups), one
+            groups.append(group)
+    for k, group in enumerate(groups):
+        # Sets of later groups, as queries against this group's column of the matrix.
+        queries = candidates(group)
+        queries = queries[(group_of[queries] > k) & (root[queries] != root[group[0]])]
         if not len(queries):
             continue
-        bound = overlaps(members_tokens(group), queries)
-        least = np.maximum(size[queries], size[group].min())
-        for query in queries[100 * bound >= percent * least]:
+        union = tokens[slices(offset[group], offset[group + 1])]
+        open_to = 100 * overlaps(union, queries) >= percent * np.maximum(size[queries], size[group].min())
+        for query in queries[open_to]:
             if root[query] != root[group[0]] and linked(query, group).any():
                 a, b = sorted((root[query], root[group[0]]))
                 root[root == b] = a
