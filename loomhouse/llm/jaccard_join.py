@@ -59,7 +59,7 @@ def part_keys(shingles: np.ndarray, sets: np.ndarray, percent: int) -> tuple[np.
     """(set index, key) of every part of every set that is large enough to tell."""
     size = np.diff(sets)
     ends = _size_classes(percent, int(size.max(initial=0)))
-    found = []
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
     for step in (0, 1):  # the set's own class, and the next one, where larger partners are
         class_no = np.searchsorted(ends, size) + step
         # The most shingles by which linked sets of the class can differ.

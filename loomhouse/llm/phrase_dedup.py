@@ -171,10 +171,10 @@ def remove_repeated_phrases(docs: DataFrame, length: int = PHRASE_WORDS) -> Data
     Input columns named like a result column are replaced.
     """
     docs = docs.drop("kept_text", "n_words", "n_removed")
-    spans = repeated_phrases(docs, length).withColumnRenamed("text_key", "_text_key")
+    spans = repeated_phrases(docs, length).select(F.col("text_key").alias("_text_key"), F.col("spans").alias("_spans"))
     joined = docs.withColumn("_text_key", text_key("text")).join(spans, "_text_key", "left")
     cut = F.pandas_udf(_cut_spans, "kept_text string, n_words long, n_removed long")
-    return (joined.withColumn("_cut", cut("text", "spans"))
+    return (joined.withColumn("_cut", cut("text", "_spans"))
             .select(*docs.columns, "_cut.kept_text", "_cut.n_words", "_cut.n_removed"))
 
 

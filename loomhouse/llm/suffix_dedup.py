@@ -215,10 +215,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = REPEATED_BYTES) -> Data
     if length < 16:
         raise ValueError("length must be 16 or more")
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    spans = repeated_spans(docs, length).withColumnRenamed("text_key", "_text_key")
+    spans = repeated_spans(docs, length).select(F.col("text_key").alias("_text_key"), F.col("spans").alias("_spans"))
     cut = F.pandas_udf(_cut_spans, "kept binary, n_bytes long, n_removed long, n_spans long")
     return (docs.withColumn("_text_key", text_key("text")).join(spans, "_text_key", "left")
-            .withColumn("_cut", cut("text", "spans")).select(*docs.columns, "_cut.*"))
+            .withColumn("_cut", cut("text", "_spans")).select(*docs.columns, "_cut.*"))
 
 
 def repeated_bytes_report(spark: SparkSession, base: str) -> DataFrame:
