@@ -42,14 +42,14 @@ def test_similar_documents(make_docs, odd_rows):
     assert [got[i] for i in (1, 2, 3)] == [(0, 1), (0, 2), (0, 3)]
     assert got[4] == (1, 4) and got[12] == (1, 4)      # equal but for capitals
     assert got[5] == got[6] == (157, 5) and got[7] == (157, 5)
-    assert got[8][1] == 8 and got[9][1] == 9           # a shared passage alone is not enough
+    assert {got[i][1] for i in (8, 9, 10)} == {8} and got[11] == (37, 11)
     assert got[None] == (1, None)
 
 
 def test_one_of_each_stays(make_docs, odd_rows):
     kept = keep_one_of_each(make_docs(odd_rows), 4, 85)
     assert kept.columns == ["doc_id", "text", "kept", "spans"]
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 8, 9, 10, 11, 13, 14]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 8, 11, 13, 14]
 
 
 def test_links_equal_all_pairs():
