@@ -1,7 +1,7 @@
-"""Command line: run a warehouse load or print a report.
+"""Command line: run a warehouse load or write a report.
 
     python -m loomhouse load --sources DIR --warehouse DIR [--initial DIR] [--run-ts ISO]
-    python -m loomhouse report --tables DIR [--as-of YYYY-MM-DD] [--out DIR]
+    python -m loomhouse report --tables DIR --out DIR [--as-of YYYY-MM-DD]
 
 ``load`` reads the six source tables under ``--sources`` and the newest
 complete warehouse version under ``--warehouse`` (or, before the first run,
@@ -29,11 +29,13 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--sources", required=True)
     load.add_argument("--warehouse", required=True)
     load.add_argument("--initial", help="warehouse tables that precede the first run")
-    load.add_argument("--run-ts", help="load stamp, ISO 8601 (default: midnight UTC today)")
+    load.add_argument("--run-ts", help="load stamp, ISO 8601 (default: now)")
+    load.add_argument("--null-safe", action="store_true", help="match NULL keys, and count changes to or from NULL")
+    load.add_argument("--strict-new-keys", action="store_true", help="reject new keys with several candidates")
     report = sub.add_parser("report", help="compute the monthly report")
     report.add_argument("--tables", required=True)
     report.add_argument("--as-of", help="age reference date (default: today, UTC)")
-    report.add_argument("--out", help="write the report as Parquet here instead of printing it")
+    report.add_argument("--out", required=True, help="write the report as Parquet here")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -44,16 +46,14 @@ def main(argv: list[str] | None = None) -> None:
         run_ts, as_of = run_clock(spark, datetime.fromisoformat(args.run_ts) if args.run_ts else None)
         initial = ({n: table_path(args.initial, n) for n in WAREHOUSE_SCHEMAS} if args.initial else None)
         store = WarehouseStore(spark, args.warehouse, initial)
-        paths = run_load(spark, Tables.at(spark, args.sources), store, run_ts, as_of)
+        paths = run_load(spark, Tables.at(spark, args.sources), store, run_ts, as_of,
+                         null_safe=args.null_safe, strict_new_keys=args.strict_new_keys)
         for table, path in sorted(paths.items()):
             print(f"{table}\t{path}")
     else:
         as_of = date.fromisoformat(args.as_of) if args.as_of else None
         df = craftsman_monthly_report_job(spark, args.tables, as_of)
-        if args.out:
-            df.write.parquet(args.out)
-        else:
-            df.orderBy("report_period", "craftsman_id").show(50, truncate=False)
+        df.write.parquet(args.out)
     spark.stop()
 
 

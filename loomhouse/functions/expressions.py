@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, timezone
 from decimal import Decimal
 from functools import reduce
 
@@ -25,7 +25,7 @@ def run_clock(spark: SparkSession, run_ts: datetime | None = None,
     The stamp is fixed once per run and passed into every stage as a literal,
     so all tables of a run carry the same ``load_dttm`` and a rerun with the
     same stamp reproduces them. Without an argument it comes from the
-    ``loomhouse.run_ts`` setting (ISO 8601), else midnight UTC of today.
+    ``loomhouse.run_ts`` setting (ISO 8601), else it is the current time.
     ``as_of`` defaults to the stamp's UTC date.
     """
     if run_ts is None:
@@ -33,7 +33,7 @@ def run_clock(spark: SparkSession, run_ts: datetime | None = None,
         if configured:
             run_ts = datetime.fromisoformat(configured)
         else:
-            run_ts = datetime.combine(datetime.now(timezone.utc).date(), time(0), timezone.utc)
+            run_ts = datetime.now(timezone.utc)
     if run_ts.tzinfo is None:
         run_ts = run_ts.replace(tzinfo=timezone.utc)
     if as_of is None:

@@ -11,7 +11,8 @@ from loomhouse.operators.skew import SALT, replicate, salt_rows
 
 
 def lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str], id_col: str, as_col: str,
-           *, dim_filter: Column | None = None, how: str = "inner", salts: int = 1) -> DataFrame:
+           *, dim_filter: Column | None = None, how: str = "inner", salts: int = 1,
+           salt_by: list[str] | None = None) -> DataFrame:
     """Attach ``dim[id_col]`` as ``as_col`` where every ``df[a] == dim[b]``
     for ``on = {a: b}``.
 
@@ -23,14 +24,15 @@ def lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str], id_col: str, as
     is under the broadcast threshold and otherwise splits skewed partitions
     of a sort-merge join. ``salts > 1`` spreads each key over that many
     tasks explicitly (see :mod:`loomhouse.operators.skew`), for keys such as
-    a craftsman who may own a large share of all rows.
+    a craftsman who may own a large share of all rows; ``salt_by`` names the
+    columns that tell a key's rows apart, so that no others are read.
     """
     side = dim if dim_filter is None else dim.where(dim_filter)
     renamed = {b: f"_lk_{as_col}_{i}" for i, b in enumerate(on.values())}
     side = side.select(F.col(id_col).alias(as_col),
                        *[F.col(b).alias(renamed[b]) for b in on.values()])
     if salts > 1:
-        df = salt_rows(df, salts)
+        df = salt_rows(df, salts, salt_by)
         side = replicate(side, salts)
     cond = None
     for a, b in on.items():

@@ -24,6 +24,7 @@ from loomhouse.plans.report import (
     top_category,
 )
 from loomhouse.schemas import REPORT_COLUMNS, REVENUE, SHARE
+from loomhouse.sources.store import materialize
 from loomhouse.sources.tables import Tables
 
 def _month() -> F.Column:
@@ -266,8 +267,9 @@ def global_position(df: DataFrame, order: list[F.Column], name: str) -> DataFram
     sizes form a table with one row per partition, so the running sum over
     it is cheap and the offsets are broadcast.
     """
-    sorted_df = (df.sort(*order).withColumn("_part", F.spark_partition_id())
-                 .withColumn("_seq", F.monotonically_increasing_id()))
+    # Written once: a second sort could split the rows differently.
+    sorted_df = materialize(df.sort(*order).withColumn("_part", F.spark_partition_id())
+                            .withColumn("_seq", F.monotonically_increasing_id()), "sorted")
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -48,19 +48,19 @@ def load_product_dimension(dim: DataFrame, candidates: DataFrame, run_ts: dateti
                   id_col="product_id", run_ts=run_ts, what="d_products", **options)
 
 
-def load_craftsmen(tables: Tables, run_ts: datetime) -> DataFrame:
+def load_craftsmen(tables: Tables, run_ts: datetime, **options) -> DataFrame:
     cands = materialize(person_candidates(tables, "craftsman"), "craftsman-candidates")
-    return load_person_dimension(tables["d_craftsmans"], cands, "craftsman", run_ts)
+    return load_person_dimension(tables["d_craftsmans"], cands, "craftsman", run_ts, **options)
 
 
-def load_customers(tables: Tables, run_ts: datetime) -> DataFrame:
+def load_customers(tables: Tables, run_ts: datetime, **options) -> DataFrame:
     cands = materialize(person_candidates(tables, "customer"), "customer-candidates")
-    return load_person_dimension(tables["d_customers"], cands, "customer", run_ts)
+    return load_person_dimension(tables["d_customers"], cands, "customer", run_ts, **options)
 
 
-def load_products(tables: Tables, run_ts: datetime) -> DataFrame:
+def load_products(tables: Tables, run_ts: datetime, **options) -> DataFrame:
     cands = materialize(product_candidates(tables), "product-candidates")
-    return load_product_dimension(tables["d_products"], cands, run_ts)
+    return load_product_dimension(tables["d_products"], cands, run_ts, **options)
 
 
 # ---------------------------------------------------------------------------
@@ -73,14 +73,15 @@ def _dimension_job(spark: SparkSession, base: str, table: str, build, run_ts) ->
     run_ts, _ = run_clock(spark, run_ts)
     store = job_store(spark, base, f"load_{table}")
     version = version_id(run_ts)
-    if version in store.committed_versions():
-        return store.read(table)
+    done = store.claim(version)
+    if done:
+        return Tables(spark, done)[table]
     # One stage: the commit covers it, and a rerun after a stop recomputes the
     # same rows from the same stored tables.
     path = write_once(store, table, version, lambda: build(Tables.at(spark, base), run_ts),
                       record=False)
     store.commit(version, {table: path})
-    return store.read(table)
+    return Tables(spark, {table: path})[table]
 
 
 def load_craftsmen_dimension_job(spark: SparkSession, base: str,

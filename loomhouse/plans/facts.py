@@ -46,7 +46,8 @@ def resolve_orders(conformed: DataFrame, craftsmen: DataFrame, customers: DataFr
     orders; every combination of matches yields a row."""
     # One craftsman can own a large share of the orders: salt this lookup.
     out = lookup(conformed, craftsmen, _person_lookup("craftsman"), "craftsman_id",
-                 "sk_craftsman", how=how, salts=DEFAULT_SALTS)
+                 "sk_craftsman", how=how, salts=DEFAULT_SALTS,
+                 salt_by=["source_no", "source_order_id"])
     out = lookup(out, customers, _person_lookup("customer"), "customer_id", "sk_customer", how=how)
     return lookup(out, products, PRODUCT_LOOKUP, "product_id", "sk_product", how=how)
 
@@ -95,11 +96,12 @@ def load_orders_fact_job(spark: SparkSession, base: str,
     run_ts, _ = run_clock(spark, run_ts)
     store = job_store(spark, base, "load_f_orders")
     version = version_id(run_ts)
-    if version in store.committed_versions():
-        return store.read("f_orders")
+    done = store.claim(version)
+    if done:
+        return Tables(spark, done)["f_orders"]
     tables = Tables.at(spark, base)
     path = write_once(store, "f_orders", version,
                       lambda: load_orders(tables["f_orders"], stage_orders(tables), run_ts),
                       record=False)
     store.commit(version, {"f_orders": path})
-    return store.read("f_orders")
+    return Tables(spark, {"f_orders": path})["f_orders"]

@@ -62,20 +62,24 @@ def write_once(store: WarehouseStore, table: str, version: str,
     df = build()
     columns = PARTITIONED_BY.get(table)
     if columns:
-        # The datamart holds one row per craftsman and month: one task per
-        # month writes it as one file per month directory.
-        df = df.repartition(*columns)
+        # Few files per directory, and several tasks for a large month.
+        df = df.hint("rebalance", *columns)
     if not record:
         return store.write(df, table, version, columns)
     return store.write_stage(df, table, version, columns)
 
 
 def run_load(spark: SparkSession, sources: Tables, store: WarehouseStore,
-             run_ts: datetime, as_of: date) -> dict[str, str]:
-    """Run every stage of one load into ``store``; return the new version's paths."""
+             run_ts: datetime, as_of: date, **options: bool) -> dict[str, str]:
+    """Run every stage of one load into ``store``; return the new version's paths.
+
+    ``options`` (``null_safe``, ``strict_new_keys``) go to every merge of the
+    dimensions and the fact. A version that is already complete is returned as it is.
+    """
     version = version_id(run_ts)
-    if version in store.committed_versions():
-        return store.latest_paths()
+    done = store.claim(version, as_of=as_of, **options)
+    if done:
+        return done
     previous = store.tables(before=version)
     src = sources.with_paths(**previous.paths)
     paths: dict[str, str] = {}
@@ -84,14 +88,14 @@ def run_load(spark: SparkSession, sources: Tables, store: WarehouseStore,
         return src.with_paths(**paths)
 
     paths["d_craftsmans"] = write_once(store, "d_craftsmans", version,
-                                       lambda: load_craftsmen(src, run_ts))
+                                       lambda: load_craftsmen(src, run_ts, **options))
     paths["d_customers"] = write_once(store, "d_customers", version,
-                                      lambda: load_customers(src, run_ts))
+                                      lambda: load_customers(src, run_ts, **options))
     paths["d_products"] = write_once(store, "d_products", version,
-                                     lambda: load_products(src, run_ts))
+                                     lambda: load_products(src, run_ts, **options))
     paths["f_orders"] = write_once(store, "f_orders", version,
                                    lambda: load_orders(previous["f_orders"], stage_orders(current()),
-                                                       run_ts))
+                                                       run_ts, **options))
 
     def report() -> DataFrame:
         t = current()
@@ -109,51 +113,59 @@ def run_load(spark: SparkSession, sources: Tables, store: WarehouseStore,
 
 
 def run_warehouse_load_job(spark: SparkSession, base: str, run_ts: datetime | None = None,
-                           as_of: date | None = None) -> DataFrame:
+                           as_of: date | None = None, **options: bool) -> DataFrame:
     """Load the sources under ``base`` into the warehouse stored there and
     return the refreshed datamart."""
     run_ts, as_of = run_clock(spark, run_ts, as_of)
     store = job_store(spark, base, "run_warehouse_load")
-    paths = run_load(spark, Tables.at(spark, base), store, run_ts, as_of)
+    paths = run_load(spark, Tables.at(spark, base), store, run_ts, as_of, **options)
     return Tables(spark, paths)["craftsman_report_datamart"]
 
 
 def refresh_report_datamart_job(spark: SparkSession, base: str, run_ts: datetime | None = None,
                                 as_of: date | None = None) -> DataFrame:
-    """Merge a fresh report into the stored datamart, then append the log row."""
+    """Merge a fresh report into the newest datamart, then append the log row."""
     run_ts, as_of = run_clock(spark, run_ts, as_of)
     store = job_store(spark, base, "refresh_report_datamart")
     version = version_id(run_ts)
-    if version in store.committed_versions():
-        return store.read("craftsman_report_datamart")
+    done = store.claim(version, as_of=as_of)
+    if done:
+        return Tables(spark, done)["craftsman_report_datamart"]
     t = Tables.at(spark, base)
+    previous = store.tables(before=version)
     fresh = craftsman_monthly_report(t["f_orders"], t["d_craftsmans"], t["d_customers"],
                                      t["d_products"], as_of)
     mart = write_once(store, "craftsman_report_datamart", version,
-                      lambda: refresh_datamart(t["craftsman_report_datamart"], fresh))
+                      lambda: refresh_datamart(previous["craftsman_report_datamart"], fresh))
     log = write_once(store, "load_dates_craftsman_report_datamart", version,
-                     lambda: append_load_log(t["load_dates_craftsman_report_datamart"], run_ts),
+                     lambda: append_load_log(previous["load_dates_craftsman_report_datamart"], run_ts),
                      record=False)
     store.commit(version, {"craftsman_report_datamart": mart,
                            "load_dates_craftsman_report_datamart": log})
-    return store.read("craftsman_report_datamart")
+    return Tables(spark, {"craftsman_report_datamart": mart})["craftsman_report_datamart"]
 
 
 def log_report_load_job(spark: SparkSession, base: str,
                         run_ts: datetime | None = None) -> DataFrame:
-    """The load log with one more row for this refresh."""
+    """Write the load log with one more row for this refresh and return it."""
     run_ts, _ = run_clock(spark, run_ts)
-    return append_load_log(Tables.at(spark, base)["load_dates_craftsman_report_datamart"], run_ts)
+    table, version = "load_dates_craftsman_report_datamart", version_id(run_ts)
+    store = job_store(spark, base, "log_report_load")
+    paths = store.claim(version)
+    if not paths:
+        log = store.tables(before=version)[table]
+        paths = {table: write_once(store, table, version, lambda: append_load_log(log, run_ts), record=False)}
+        store.commit(version, paths)
+    return Tables(spark, paths)[table]
 
 
 def write_warehouse_version_job(spark: SparkSession, base: str,
                                 run_ts: datetime | None = None) -> DataFrame:
     """Persist the six warehouse tables as one new version and count the rows
-    of the latest complete version read back."""
+    of that version read back."""
     run_ts, _ = run_clock(spark, run_ts)
     store = job_store(spark, base, "write_warehouse_version")
     given = Tables.at(spark, base)
     version = version_id(run_ts)
-    if version not in store.committed_versions():
-        write_version(store, {name: given[name] for name in RUN_ORDER}, version)
-    return row_counts(store.tables(), RUN_ORDER)
+    paths = store.claim(version) or write_version(store, {name: given[name] for name in RUN_ORDER}, version)
+    return row_counts(Tables(spark, paths), RUN_ORDER)

@@ -1,3 +1,5 @@
+SELECT table_name, row_id, column_name, min(old_value) AS old_value, min(new_value) AS new_value
+FROM (
 -- Matched values moved to or from NULL by the source, which loads do not apply.
 WITH cc AS (SELECT craftsman_name, craftsman_address, craftsman_birthday, craftsman_email FROM craft_market_craftsmans UNION SELECT craftsman_name, craftsman_address, craftsman_birthday, craftsman_email FROM craft_market_masters_products UNION SELECT craftsman_name, craftsman_address, craftsman_birthday, craftsman_email FROM craft_market_wide), cu AS (SELECT customer_name, customer_address, customer_birthday, customer_email FROM craft_market_customers UNION SELECT customer_name, customer_address, customer_birthday, customer_email FROM craft_market_orders_customers UNION SELECT customer_name, customer_address, customer_birthday, customer_email FROM craft_market_wide), pc AS (SELECT 1 AS product_source, product_name, product_description, product_type, product_price, craftsman_id AS product_craftsmans FROM craft_market_wide UNION SELECT 2, product_name, product_description, product_type, product_price, craftsman_id FROM craft_market_masters_products UNION SELECT 3, product_name, product_description, product_type, product_price, craftsman_id FROM craft_market_orders), s AS (SELECT DISTINCT product_id, craftsman_id, customer_id, order_created_date, order_completion_date, order_status FROM (SELECT x.source_no, x.source_order_id, p.product_id, dc.craftsman_id, dcu.customer_id, x.order_created_date, x.order_completion_date, x.order_status FROM (SELECT 1 AS source_no, order_id AS source_order_id, craftsman_id AS k, craftsman_name, craftsman_address, craftsman_birthday, craftsman_email, customer_name, customer_address, customer_birthday, customer_email, product_name, product_description, product_price, order_created_date, order_completion_date, order_status FROM craft_market_wide
   UNION ALL SELECT 2, o.order_id, o.craftsman_id, c.craftsman_name, c.craftsman_address, c.craftsman_birthday, c.craftsman_email, o.customer_name, o.customer_address, o.customer_birthday, o.customer_email, c.product_name, c.product_description, c.product_price, o.order_created_date, o.order_completion_date, o.order_status FROM craft_market_orders_customers o LEFT JOIN craft_market_masters_products c ON o.craftsman_id = c.craftsman_id AND o.product_id = c.product_id
@@ -19,3 +21,5 @@ UNION ALL SELECT 'd_craftsmans', id, 'craftsman_email', oe, ne FROM cp WHERE (oe
 UNION ALL SELECT 'd_customers', id, 'customer_address', oa, na FROM up WHERE (oa IS NULL) <> (na IS NULL)
 UNION ALL SELECT 'd_customers', id, 'customer_email', oe, ne FROM up WHERE (oe IS NULL) <> (ne IS NULL)
 UNION ALL SELECT 'd_products', product_id, 'product_price', CAST(op AS VARCHAR), CAST(np AS VARCHAR) FROM pp WHERE (op IS NULL) <> (np IS NULL)
+)
+GROUP BY table_name, row_id, column_name

@@ -146,7 +146,9 @@ def lost_null_changes(t: Tables) -> DataFrame:
         parts.append(_null_moves(pairs, table, f"{role}_id", person_tracked(role)))
     parts.append(_null_moves(matched_pairs(t["d_products"], product_candidates(t), PRODUCT_KEYS),
                              "d_products", "product_id", ["product_price"]))
-    return _union(parts)
+    # Several candidates can match one row: it still is one lost change.
+    return (_union(parts).groupBy("table_name", "row_id", "column_name")
+            .agg(F.min("old_value").alias("old_value"), F.min("new_value").alias("new_value")))
 
 
 def null_key_reinserts(t: Tables) -> DataFrame:

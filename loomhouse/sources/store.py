@@ -18,6 +18,8 @@ Nothing is ever deleted or overwritten.
 
 from __future__ import annotations
 
+import json
+import tempfile
 import uuid
 from collections.abc import Mapping
 from datetime import datetime, timezone
@@ -50,7 +52,8 @@ def shared_root(spark: SparkSession) -> str:
 
     ``loomhouse.warehouse.dir`` when set, else a folder inside the cluster's
     checkpoint directory (``spark.checkpoint.dir`` or the one set on the
-    context), else inside ``spark.sql.warehouse.dir``.
+    context). On a single machine without either, a temporary folder of this
+    session; a cluster has no folder to fall back on that all executors share.
     """
     explicit = spark.conf.get(ROOT_CONF, None)
     if explicit:
@@ -63,7 +66,11 @@ def shared_root(spark: SparkSession) -> str:
             checkpoint = None
     if checkpoint:
         return checkpoint.rstrip("/") + "/loomhouse"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/loomhouse"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set spark.checkpoint.dir or {ROOT_CONF} to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="loomhouse-")
+    spark.conf.set(ROOT_CONF, folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -123,7 +130,25 @@ class WarehouseStore:
         """Make ``version`` visible: every table path is recorded in one append."""
         self.record(version, "run", paths)
 
+    def claim(self, version: str, **arguments) -> dict[str, str]:
+        """The paths of ``version`` if it is complete, else none.
+
+        Notes the arguments that the version is made with. A stamp that was
+        already used with others is rejected.
+        """
+        text = json.dumps(arguments, sort_keys=True, default=str)
+        known = [r[2] for r in self._records() if r[0] == version and r[1] == "arguments"]
+        if known and known[0] != text:
+            raise ValueError(f"version {version} was made with {known[0]}, not {text}")
+        if not known:
+            self.record(version, "arguments", {text: ""})
+        return self.version_paths(version)
+
     # reading -----------------------------------------------------------
+    def version_paths(self, version: str) -> dict[str, str]:
+        """Table paths of exactly this complete version; none if there is no such version."""
+        return {r[2]: r[3] for r in self._records() if r[0] == version and r[1] == "run"}
+
     def _records(self) -> list[tuple[str, str, str, str]]:
         """All manifest records. They are re-read after every append by this
         store; call :meth:`refresh` to see appends by other writers."""

@@ -1,5 +1,6 @@
 import os
 import tempfile
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import SparkSession
@@ -24,6 +25,8 @@ def spark(scratch):
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
+    # The reference SQL stamps loads with the start of the day.
+    session.conf.set("loomhouse.run_ts", f"{datetime.now(timezone.utc):%Y-%m-%d}T00:00:00+00:00")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
