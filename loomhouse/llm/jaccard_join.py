@@ -65,8 +65,10 @@ def part_keys(shingles: np.ndarray, sets: np.ndarray, percent: int) -> tuple[np.
         # The most shingles by which linked sets of the class can differ.
         differ = (100 - percent) * (200 * ends[np.minimum(class_no, len(ends) - 1)] // (100 + percent)) // 100
         parts = differ + 1 + np.where(differ > 0, 1 + differ // 4, 0)
-        # A part of one shingle says little: it would tie all texts with a common line together.
-        least = np.where(differ > 0, 2, 1)
+        # A part of one shingle says little: it would tie all texts with a common line together. It has to do
+        # where the class's smallest sets have few shingles for each part.
+        smallest = ends[np.clip(class_no - 2, 0, len(ends) - 1)] + 1
+        least = np.where(5 * smallest >= 16 * parts, 2, 1)
         todo, level = np.flatnonzero(size), 0
         while len(todo):
             base = np.r_[0, np.cumsum(parts[todo])]
@@ -197,6 +199,8 @@ def _search(percent: int):
 
 def similar_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(node, component) of the keys of all shingle sets that link with a different set."""
+    if percent < 80:
+        raise ValueError("percent must be 80 or more")
     texts = docs.select("text")
     parts = texts.mapInArrow(_family_rows(words, percent), "part long, member long")
     shared = (parts.withColumn("hub", F.min("member").over(Window.partitionBy("part")))
