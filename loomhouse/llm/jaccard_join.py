@@ -5,9 +5,10 @@ when the sets' intersection is at least ``percent`` per cent of their union.
 The search works on groups of similar documents instead of pairs:
 
 1. *Families.* The shingles are dealt into more parts than two linked sets can
-   differ in, so linked sets agree in at least one whole part. Sets that share
-   a part join one family; a link never leaves its family. Parts hold several
-   shingles each, so one common passage does not tie documents together.
+   differ in, so linked sets agree in some whole parts. Sets that share a part
+   join one family; a link never leaves its family. Linked sets agree in more
+   parts than one, so each set can spare those that most others have, and a
+   common passage does not tie documents together.
 2. *Token-group matrix.* Inside a family, sets close to a common leader form a
    group, and the matrix notes which shingles occur in which group. A set's
    overlap with a group's union bounds its overlap with every member, so only
@@ -55,20 +56,20 @@ def _size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(ends)
 
 
-def part_keys(shingles: np.ndarray, sets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(set index, key) of every part of every set that is large enough to tell."""
+def part_keys(shingles: np.ndarray, sets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(set index, key, dealing) of every part that holds a shingle.
+
+    ``dealing`` numbers a set's dealings in its low seven bits. The rest is how many of
+    that dealing's parts can be spared: linked sets agree in more parts than that.
+    """
     size = np.diff(sets)
     ends = _size_classes(percent, int(size.max(initial=0)))
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     for step in (0, 1):  # the set's own class, and the next one, where larger partners are
         class_no = np.searchsorted(ends, size) + step
         # The most shingles by which linked sets of the class can differ.
         differ = (100 - percent) * (200 * ends[np.minimum(class_no, len(ends) - 1)] // (100 + percent)) // 100
         parts = differ + 1 + np.where(differ > 0, 1 + differ // 4, 0)
-        # A part of one shingle says little: it would tie all texts with a common line together. It has to do
-        # where the class's smallest sets have few shingles for each part.
-        smallest = ends[np.clip(class_no - 2, 0, len(ends) - 1)] + 1
-        least = np.where(5 * smallest >= 16 * parts, 2, 1)
         todo, level = np.flatnonzero(size), 0
         while len(todo):
             base = np.r_[0, np.cumsum(parts[todo])]
@@ -79,16 +80,17 @@ def part_keys(shingles: np.ndarray, sets: np.ndarray, percent: int) -> tuple[np.
             total = np.zeros(base[-1], np.uint64)
             np.add.at(total, slot, mix(shingles[at]))
             owner = np.repeat(np.arange(len(todo)), parts[todo])
-            filled = np.bincount(slot, minlength=base[-1]) >= least[todo][owner]
+            filled = np.bincount(slot, minlength=base[-1]) > 0
             part = np.arange(base[-1]) - base[owner]
             tag = (class_no[todo][owner] * 64 + level) * (1 << 32) + part
             keys = mix(total ^ mix(tag.astype(np.uint64)))
-            found.append((todo[owner[filled]], keys[filled]))
-            # If the parts on which a set can agree with another may all be too small, deal it out again.
-            empty = parts[todo] - np.bincount(owner[filled], minlength=len(todo))
-            todo, level = todo[empty >= parts[todo] - differ[todo]], level + 1
-    owners, keys = (np.concatenate(x) for x in zip(*found))
-    return owners, keys.view(np.int64)
+            # Sets that agree in so many parts agree in a filled one, unless all of these may be empty.
+            agreed = np.bincount(owner[filled], minlength=len(todo)) - differ[todo]
+            dealing = np.maximum(agreed - 1, 0) * 128 + step * 64 + level
+            found.append((todo[owner[filled]], keys[filled], dealing[owner[filled]]))
+            todo, level = todo[agreed <= 0], level + 1
+    owners, keys, dealings = (np.concatenate(x) for x in zip(*found))
+    return owners, keys.view(np.int64), dealings
 
 
 def _family_rows(words: int, percent: int):
@@ -96,11 +98,28 @@ def _family_rows(words: int, percent: int):
         for batch in batches:
             for _, data, rows in text_blocks(batch.column("text")):
                 shingles, sets = shingle_sets(data, rows, words)
-                owners, keys = part_keys(shingles, sets, percent)
-                yield pa.record_batch({"part": keys, "member": set_keys(shingles, sets)[owners]})
+                owners, keys, dealings = part_keys(shingles, sets, percent)
+                yield pa.record_batch({"part": keys, "member": set_keys(shingles, sets)[owners],
+                                       "dealing": dealings.astype(np.int32)})
     return scan
 
 
+def shared_parts(parts: DataFrame) -> DataFrame:
+    """(member, hub): each set with the smallest one that has the same part.
+
+    The parts that most sets have, such as a lone shingle of a common passage, are
+    left out, as many of each dealing as can be spared. Of the parts on which two
+    linked sets agree, the one that the fewest sets have is never among them.
+    """
+    same = Window.partitionBy("part")
+    common = (parts.withColumn("hub", F.min("member").over(same)).withColumn("last", F.max("member").over(same))
+              .withColumn("holders", F.count(F.lit(1)).over(same)).where("hub < last")
+              .select("member", "dealing", "hub", "holders", "part").distinct())
+    rank = F.row_number().over(Window.partitionBy("member", "dealing").orderBy(F.desc("holders"), F.desc("part")))
+    return (common.withColumn("rank", rank).where(F.col("rank") > F.shiftright("dealing", 7))
+            .where("member > hub").select("member", "hub").distinct())
+
+
 def _set_rows(words: int, wanted: KeyFilter):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,10 +221,8 @@ def similar_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PER
     if percent < 80:
         raise ValueError("percent must be 80 or more")
     texts = docs.select("text")
-    parts = texts.mapInArrow(_family_rows(words, percent), "part long, member long")
-    shared = (parts.withColumn("hub", F.min("member").over(Window.partitionBy("part")))
-              .where("member > hub").select("member", "hub").distinct())
-    families = materialize(linked_components(shared, "member", "hub"), "families")
+    parts = texts.mapInArrow(_family_rows(words, percent), "part long, member long, dealing int")
+    families = materialize(linked_components(shared_parts(parts), "member", "hub"), "families")
     sets = (texts.mapInArrow(_set_rows(words, KeyFilter(families, "node")), "member long, shingles binary")
             .groupBy("member").agg(F.first("shingles").alias("shingles")))
     blocks = (families.groupBy("component").count()

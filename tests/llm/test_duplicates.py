@@ -67,6 +67,30 @@ def test_links_equal_all_pairs():
     assert linked_sets(sets, 85).tolist() == root
 
 
+@pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
+def test_components_equal_all_pairs(make_docs, words, percent):
+    """Near copies at every distance around the threshold, and one passage that all texts share."""
+    random = np.random.default_rng(words)
+    passage, texts = [f"p{i}" for i in range(40)], []
+    for size in (6, 12, 30, 90, 300, 700):
+        base = [f"{size}-{i}" for i in range(size)]
+        for edits in range(0, 1 + size // 20, 1 + size // 300):
+            text = list(base)
+            for at in random.integers(0, size, edits):
+                text[at] = f"e{random.integers(10**9)}"
+            texts.append(text[: size - random.integers(0, 1 + size // 12)] + passage)
+    shingles = [{tuple(t[i: i + words]) for i in range(len(t) - words + 1)} for t in texts]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(shingles[i] & shingles[j]) >= percent * len(shingles[i] | shingles[j]):
+                a, b = sorted((root[i], root[j]))
+                root = [a if r == b else r for r in root]
+    got = similar_documents(make_docs([(i, " ".join(t)) for i, t in enumerate(texts)]), words, percent)
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(root))
+    assert 6 < len(set(root)) < len(texts)
+
+
 def test_empty_table(make_docs):
     docs = make_docs([])
     for frame in (remove_repeated_phrases(docs), remove_repeated_bytes(docs), similar_documents(docs), keep_one_of_each(docs)):
