@@ -57,7 +57,7 @@ def _size_classes(percent: int, largest: int) -> np.ndarray:
 
 
 def part_keys(shingles: np.ndarray, sets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(set index, key, dealing) of every part that holds a shingle.
+    """(set index, key, dealing) of every part that is large enough to tell.
 
     ``dealing`` numbers a set's dealings in its low seven bits. The rest is how many of
     that dealing's parts can be spared: linked sets agree in more parts than that.
@@ -70,6 +70,10 @@ def part_keys(shingles: np.ndarray, sets: np.ndarray, percent: int) -> tuple[np.
         # The most shingles by which linked sets of the class can differ.
         differ = (100 - percent) * (200 * ends[np.minimum(class_no, len(ends) - 1)] // (100 + percent)) // 100
         parts = differ + 1 + np.where(differ > 0, 1 + differ // 4, 0)
+        # A part of one shingle says little: it would tie texts with a common line together. It has to do
+        # where the class's smallest sets have few shingles for each part.
+        smallest = ends[np.clip(class_no - 2, 0, len(ends) - 1)] + 1
+        least = np.where(5 * smallest >= 16 * parts, 2, 1)
         todo, level = np.flatnonzero(size), 0
         while len(todo):
             base = np.r_[0, np.cumsum(parts[todo])]
@@ -80,11 +84,11 @@ def part_keys(shingles: np.ndarray, sets: np.ndarray, percent: int) -> tuple[np.
             total = np.zeros(base[-1], np.uint64)
             np.add.at(total, slot, mix(shingles[at]))
             owner = np.repeat(np.arange(len(todo)), parts[todo])
-            filled = np.bincount(slot, minlength=base[-1]) > 0
+            filled = np.bincount(slot, minlength=base[-1]) >= least[todo][owner]
             part = np.arange(base[-1]) - base[owner]
             tag = (class_no[todo][owner] * 64 + level) * (1 << 32) + part
             keys = mix(total ^ mix(tag.astype(np.uint64)))
-            # Sets that agree in so many parts agree in a filled one, unless all of these may be empty.
+            # Sets that agree in so many parts agree in a filled one, unless all of these may be too small.
             agreed = np.bincount(owner[filled], minlength=len(todo)) - differ[todo]
             dealing = np.maximum(agreed - 1, 0) * 128 + step * 64 + level
             found.append((todo[owner[filled]], keys[filled], dealing[owner[filled]]))
