@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomhouse.functions import KNOWN_STATUSES, is_done
+from loomhouse.functions import KNOWN_STATUSES, is_done, report_period
 from loomhouse.operators.skew import salted_join
 from loomhouse.plans.conform import conform_orders, person_records
 from loomhouse.sources.store import materialize
@@ -212,6 +212,34 @@ def late_arriving_orders(t: Tables, lag_days: int = 30, blocks: int | None = Non
 # Jobs over a folder of tables
 
 
+def reconcile_sources_with_warehouse(tables: Tables) -> DataFrame:
+    """Orders and done revenue per source and month, in the sources and in the stored fact.
+
+    Repeated imports of an order count once. The gaps are source minus
+    warehouse: positive where loading lost orders, negative where it multiplied them.
+    """
+    price = F.when(is_done(), F.col("product_price"))
+    source = conform_orders(tables).drop("source_order_id").distinct().withColumn("side", F.lit("source"))
+    stored = (tables["f_orders"].join(tables["d_products"].select("product_id", "product_source", "product_price"), "product_id")
+              .withColumnRenamed("product_source", "source_no").withColumn("side", F.lit("warehouse")))
+    rows = [side.select("source_no", report_period("order_created_date").alias("report_period"), "side",
+                        price.alias("price")) for side in (source, stored)]
+
+    def count(side: str) -> Column:
+        return F.count(F.when(F.col("side") == side, 1)).alias(f"{side}_orders")
+
+    def revenue(side: str) -> Column:
+        total = F.sum(F.when(F.col("side") == side, F.col("price")))
+        return F.coalesce(total, F.lit(0)).cast("decimal(25,2)").alias(f"{side}_revenue")
+
+    return (_union(rows).groupBy("source_no", "report_period")
+            .agg(count("source"), count("warehouse"), revenue("source"), revenue("warehouse"))
+            .select("source_no", "report_period", "source_orders", "warehouse_orders",
+                    (F.col("source_orders") - F.col("warehouse_orders")).alias("order_gap"),
+                    "source_revenue", "warehouse_revenue",
+                    (F.col("source_revenue") - F.col("warehouse_revenue")).alias("revenue_gap")))
+
+
 def _job(fn, *args):
     def job(spark: SparkSession, base: str) -> DataFrame:
         return fn(Tables.at(spark, base), *args)
@@ -229,3 +257,4 @@ source2_craftsman_only_fanout_job = _job(source2_craftsman_only_fanout)
 catalogue_products_never_ordered_job = _job(catalogue_products_never_ordered)
 cross_source_people_job = _job(cross_source_people)
 late_arriving_orders_job = _job(late_arriving_orders)
+reconcile_sources_with_warehouse_job = _job(reconcile_sources_with_warehouse)
