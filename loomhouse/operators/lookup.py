@@ -12,12 +12,12 @@ from loomhouse.operators.skew import SALT, replicate, salt_rows
 
 def lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str], id_col: str, as_col: str,
            *, dim_filter: Column | None = None, how: str = "inner", salts: int = 1,
-           salt_by: list[str] | None = None) -> DataFrame:
+           salt_by: list[str] | None = None, null_safe: bool = False) -> DataFrame:
     """Attach ``dim[id_col]`` as ``as_col`` where every ``df[a] == dim[b]``
     for ``on = {a: b}``.
 
     Equality is exact and a NULL on either side never matches, so with
-    ``how='inner'`` such rows drop out; a row matching several dimension rows
+    ``how='inner'`` such rows drop out (``null_safe`` lets NULL match NULL); a row matching several dimension rows
     appears once per match. Only the id and join columns of the dimension are
     read, so the scan is pruned to them. The join strategy is left to the
     optimizer: adaptive execution broadcasts a dimension whose measured size
@@ -36,7 +36,7 @@ def lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str], id_col: str, as
         side = replicate(side, salts)
     cond = None
     for a, b in on.items():
-        term = df[a] == side[renamed[b]]
+        term = df[a].eqNullSafe(side[renamed[b]]) if null_safe else df[a] == side[renamed[b]]
         cond = term if cond is None else cond & term
     if salts > 1:
         cond = cond & (df[SALT] == side[SALT])

@@ -67,10 +67,12 @@ def assign_surrogate_ids(new_rows: DataFrame, existing: DataFrame, id_col: str,
             .drop("_h", "_b", "_rn", "_off"))
 
 
-def _guard(matched: Column, multiplicity: Column, value: Column, what: str) -> Column:
-    return F.when(matched & (multiplicity > 1),
-                  F.raise_error(F.lit(f"merge conflict: a {what} row matches several candidates"))
-                  ).otherwise(value)
+def _guard(matched: Column, multiplicity: Column, value: Column, what: str,
+           key: Mapping[str, Column]) -> Column:
+    """``value``, or an error that names the key if several candidates share it."""
+    named = F.to_json(F.struct(*[c.alias(k) for k, c in key.items()]), {"ignoreNullFields": "false"})
+    message = F.concat(F.lit(f"merge conflict: a {what} row matches several candidates: "), named)
+    return F.when(matched & (multiplicity > 1), F.raise_error(message)).otherwise(value)
 
 
 def upsert(target: DataFrame, candidates: DataFrame, *, keys: list[str], tracked: list[str],
@@ -117,7 +119,8 @@ def upsert(target: DataFrame, candidates: DataFrame, *, keys: list[str], tracked
         changed = changed | differs(F.col(c), F.col(_NEW + c))
 
     kept = joined.select(*[
-        _guard(matched, F.col("_n"), F.col(id_col), what).alias(id_col) if c == id_col else
+        _guard(matched, F.col("_n"), F.col(id_col), what, {k: F.col(k) for k in keys}).alias(id_col)
+        if c == id_col else
         F.when(matched & changed, F.lit(run_ts)).otherwise(F.col(c)).alias(c) if c == stamp_col else
         F.when(matched & differs(F.col(c), F.col(_NEW + c)), F.col(_NEW + c)).otherwise(F.col(c)).alias(c)
         if c in tracked else F.col(c)
@@ -129,11 +132,12 @@ def upsert(target: DataFrame, candidates: DataFrame, *, keys: list[str], tracked
     fresh = cand.join(target_keys, _key_condition(target_keys, cand, keys, null_safe), "left_anti")
     if strict_new_keys:
         # The guard wraps a column that is written, so it cannot be pruned.
-        full_key = F.lit(True)
-        for k in keys:
-            full_key = full_key & F.col(_NEW + k).isNotNull()
+        one_key = F.lit(True)  # NULL keys are only equal where ``null_safe`` says so
+        for k in [] if null_safe else keys:
+            one_key = one_key & F.col(_NEW + k).isNotNull()
         first = _NEW + payload[0]
-        fresh = fresh.withColumn(first, _guard(full_key, F.col("_n"), F.col(first), what))
+        fresh = fresh.withColumn(first, _guard(one_key, F.col("_n"), F.col(first), what,
+                                               {k: F.col(_NEW + k) for k in keys}))
     fresh = fresh.select(*[F.col(_NEW + c).alias(c) for c in payload])
     numbered = assign_surrogate_ids(fresh, target if existing_ids is None else existing_ids,
                                     id_col, payload, buckets)

@@ -41,22 +41,25 @@ def _person_lookup(role: str) -> dict[str, str]:
 
 
 def resolve_orders(conformed: DataFrame, craftsmen: DataFrame, customers: DataFrame,
-                   products: DataFrame, how: str = "inner") -> DataFrame:
+                   products: DataFrame, how: str = "inner", null_safe: bool = False) -> DataFrame:
     """Attach ``sk_craftsman``, ``sk_customer`` and ``sk_product`` to conformed
-    orders; every combination of matches yields a row."""
+    orders; every combination of matches yields a row. With ``null_safe``,
+    persons and products with NULL columns are found too."""
     # One craftsman can own a large share of the orders: salt this lookup.
     out = lookup(conformed, craftsmen, _person_lookup("craftsman"), "craftsman_id",
                  "sk_craftsman", how=how, salts=DEFAULT_SALTS,
-                 salt_by=["source_no", "source_order_id"])
-    out = lookup(out, customers, _person_lookup("customer"), "customer_id", "sk_customer", how=how)
-    return lookup(out, products, PRODUCT_LOOKUP, "product_id", "sk_product", how=how)
+                 salt_by=["source_no", "source_order_id"], null_safe=null_safe)
+    out = lookup(out, customers, _person_lookup("customer"), "customer_id", "sk_customer", how=how,
+                 null_safe=null_safe)
+    return lookup(out, products, PRODUCT_LOOKUP, "product_id", "sk_product", how=how, null_safe=null_safe)
 
 
-def stage_orders(tables: Tables, sources: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+def stage_orders(tables: Tables, sources: tuple[int, ...] = (1, 2, 3),
+                 null_safe: bool = False) -> DataFrame:
     """Distinct fact candidates of the given sources over the dimensions in
     ``tables`` (NULLs equal for distinctness)."""
     resolved = resolve_orders(conform_orders(tables, sources), tables["d_craftsmans"],
-                              tables["d_customers"], tables["d_products"])
+                              tables["d_customers"], tables["d_products"], null_safe=null_safe)
     return resolved.select(
         F.col("sk_product").alias("product_id"), F.col("sk_craftsman").alias("craftsman_id"),
         F.col("sk_customer").alias("customer_id"), *ORDER_COLUMNS).distinct()

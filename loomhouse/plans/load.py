@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loomhouse.functions import run_clock
 from loomhouse.plans.dimensions import load_craftsmen, load_customers, load_products
 from loomhouse.plans.facts import load_orders, stage_orders
+from loomhouse.plans.incremental import refresh_changed_craftsmen
 from loomhouse.plans.report import append_load_log, craftsman_monthly_report, refresh_datamart
 from loomhouse.schemas import WAREHOUSE_SCHEMAS
 from loomhouse.sources.store import WarehouseStore, row_counts, shared_root, version_id, write_version
@@ -70,14 +71,21 @@ def write_once(store: WarehouseStore, table: str, version: str,
 
 
 def run_load(spark: SparkSession, sources: Tables, store: WarehouseStore,
-             run_ts: datetime, as_of: date, **options: bool) -> dict[str, str]:
+             run_ts: datetime, as_of: date, reported_as_of: date | None = None,
+             **options: bool) -> dict[str, str]:
     """Run every stage of one load into ``store``; return the new version's paths.
 
     ``options`` (``null_safe``, ``strict_new_keys``) go to every merge of the
-    dimensions and the fact. A version that is already complete is returned as it is.
+    dimensions and the fact; ``null_safe`` also holds for the lookups and the
+    datamart. Given the reference date of the previous datamart
+    (``reported_as_of``), only craftsmen with changes get a new report, and the
+    written datamart marks them (see :mod:`loomhouse.plans.incremental`).
+    A version that is already complete is returned as it is.
     """
     version = version_id(run_ts)
-    done = store.claim(version, as_of=as_of, **options)
+    null_safe = options.get("null_safe", False)
+    arguments = options if reported_as_of is None else options | {"reported_as_of": reported_as_of}
+    done = store.claim(version, as_of=as_of, **arguments)
     if done:
         return done
     previous = store.tables(before=version)
@@ -94,14 +102,17 @@ def run_load(spark: SparkSession, sources: Tables, store: WarehouseStore,
     paths["d_products"] = write_once(store, "d_products", version,
                                      lambda: load_products(src, run_ts, **options))
     paths["f_orders"] = write_once(store, "f_orders", version,
-                                   lambda: load_orders(previous["f_orders"], stage_orders(current()),
+                                   lambda: load_orders(previous["f_orders"],
+                                                       stage_orders(current(), null_safe=null_safe),
                                                        run_ts, **options))
 
     def report() -> DataFrame:
         t = current()
+        if reported_as_of is not None:
+            return refresh_changed_craftsmen(previous, t, reported_as_of, as_of)
         fresh = craftsman_monthly_report(t["f_orders"], t["d_craftsmans"], t["d_customers"],
                                          t["d_products"], as_of)
-        return refresh_datamart(previous["craftsman_report_datamart"], fresh)
+        return refresh_datamart(previous["craftsman_report_datamart"], fresh, null_safe)
 
     paths["craftsman_report_datamart"] = write_once(store, "craftsman_report_datamart", version,
                                                     report)

@@ -126,19 +126,21 @@ def assemble_report(monthly: DataFrame, craftsmen: DataFrame, categories: DataFr
             .select(*REPORT_COLUMNS))
 
 
-def refresh_datamart(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def refresh_datamart(stored: DataFrame, fresh: DataFrame, null_safe: bool = False) -> DataFrame:
     """Merge fresh report rows into the stored datamart.
 
     A stored row matches the fresh row with equal non-NULL craftsman id and
     period and takes all other columns from it, NULLs included; fresh rows
     without a match are inserted; stored rows without a fresh row (months
-    whose orders disappeared) stay as they are.
+    whose orders disappeared) stay as they are. With ``null_safe`` a NULL
+    period matches a NULL period.
     """
     keys = ["craftsman_id", "report_period"]
     s = stored.select(*REPORT_COLUMNS).withColumn("_stored", F.lit(True)).alias("s")
     f = fresh.select(*REPORT_COLUMNS).withColumn("_fresh", F.lit(True)).alias("f")
+    s_period, f_period = F.col("s.report_period"), F.col("f.report_period")
     cond = (F.col("s.craftsman_id") == F.col("f.craftsman_id")) & \
-           (F.col("s.report_period") == F.col("f.report_period"))
+           (s_period.eqNullSafe(f_period) if null_safe else s_period == f_period)
     joined = s.join(f, cond, "full_outer")
     return joined.select(*[
         F.when(F.col("f._fresh").isNotNull(), F.col(f"f.{c}")).otherwise(F.col(f"s.{c}")).alias(c)

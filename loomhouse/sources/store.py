@@ -192,9 +192,11 @@ class WarehouseStore:
         return read_table(self.spark, self.latest_paths(before)[table], ALL_SCHEMAS[table])
 
 
-def write_version(store: WarehouseStore, frames: Mapping[str, DataFrame], version: str) -> dict[str, str]:
-    """Write several tables and commit them together as one version."""
-    paths = {table: store.write(df, table, version) for table, df in frames.items()}
+def write_version(store: WarehouseStore, frames: Mapping[str, DataFrame], version: str,
+                  unchanged: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Write several tables and commit them together as one version, which
+    also takes over the tables at the ``unchanged`` paths."""
+    paths = {**(unchanged or {}), **{table: store.write(df, table, version) for table, df in frames.items()}}
     store.commit(version, paths)
     return paths
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loomhouse.schemas import ALL_SCHEMAS
+from loomhouse.schemas import ALL_SCHEMAS, SOURCE_SCHEMAS
 
 
 def table_path(base: str, name: str) -> str:
@@ -58,6 +58,17 @@ class Tables:
         return Tables(self.spark, {**self.paths, **paths}, frames)
 
 
+# Sources that are exported again at a later date, as ``<table>_later``. The
+# persons of source 3 have one export, which belongs to both dates.
+EXPORTED_LATER = ["craft_market_wide", "craft_market_masters_products",
+                  "craft_market_orders_customers", "craft_market_orders"]
+
+
+def later_tables(spark: SparkSession, base: str) -> Tables:
+    """The tables under ``base`` with the sources as they stood at the later date."""
+    return Tables.at(spark, base).with_paths(**{t: table_path(base, f"{t}_later") for t in EXPORTED_LATER})
+
+
 def read_wide_source(tables: Tables) -> DataFrame:
     """Source 1: the one-table source."""
     return tables["craft_market_wide"]
@@ -84,8 +95,14 @@ def import_files(spark: SparkSession, path: str, schema: StructType, *,
     first column is skipped and ids are generated from the row content, stable
     across runs and partitionings (see
     :func:`loomhouse.operators.merge.assign_surrogate_ids`).
+
+    Files follow RFC 4180: values may be quoted and then hold separators, line
+    breaks and doubled quotes; backslashes are plain characters. Nothing
+    between two separators is NULL, a pair of quotes is an empty text. Because
+    of the line breaks one task reads one file, so large tables need many files.
     """
-    df = spark.read.csv(path, header=True, schema=schema, sep=sep, mode="FAILFAST")
+    df = spark.read.csv(path, header=True, schema=schema, sep=sep, mode="FAILFAST",
+                        multiLine=True, lineSep="\n", quote='"', escape='"')
     if keep_ids:
         return df
     from loomhouse.operators.merge import assign_surrogate_ids
@@ -96,3 +113,20 @@ def import_files(spark: SparkSession, path: str, schema: StructType, *,
     empty = spark.createDataFrame([], schema)
     with_ids = assign_surrogate_ids(body, empty, id_col, rest)
     return with_ids.select(*[F.col(c) for c in schema.fieldNames()])
+
+
+# Nothing refers to the ids of these tables, so an import numbers their rows anew.
+ORDER_TABLES = ["craft_market_wide", "craft_market_orders_customers", "craft_market_orders"]
+
+
+def import_sources(spark: SparkSession, files: Mapping[str, str], out: str, sep: str = ",") -> Tables:
+    """Import delimited files of the source tables and write them as Parquet under ``out``.
+
+    ``files`` maps each source table to a file, a folder or a pattern. Orders
+    get new ids; the catalogue and the persons keep theirs, because orders
+    refer to them. ``out`` is a new folder, ready for a load.
+    """
+    for name, path in files.items():
+        imported = import_files(spark, path, SOURCE_SCHEMAS[name], keep_ids=name not in ORDER_TABLES, sep=sep)
+        imported.write.parquet(table_path(out, name))
+    return Tables.at(spark, out)
