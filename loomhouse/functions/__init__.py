@@ -7,11 +7,9 @@ whole-stage code generation and never call back into Python.
 from loomhouse.functions.expressions import (
     DONE,
     KNOWN_STATUSES,
-    any_changed,
     completed_years,
     days_between,
     is_done,
-    keys_equal,
     lit_like,
     report_period,
     run_clock,
@@ -23,11 +21,9 @@ from loomhouse.functions.expressions import (
 __all__ = [
     "DONE",
     "KNOWN_STATUSES",
-    "any_changed",
     "completed_years",
     "days_between",
     "is_done",
-    "keys_equal",
     "lit_like",
     "report_period",
     "run_clock",

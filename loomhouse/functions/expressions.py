@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import operator
 from datetime import date, datetime, timezone
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -71,11 +69,6 @@ def share(amount: Column, rate: str) -> Column:
     return amount * F.lit(Decimal(rate))
 
 
-def keys_equal(left, right, keys: list[str]) -> Column:
-    """AND of equalities; a NULL on either side never matches."""
-    return reduce(operator.and_, [left[k] == right[k] for k in keys])
-
-
 def value_changed(old: Column, new: Column) -> Column:
     """True only when both values are non-NULL and differ: a change to or from
     NULL is not a change."""
@@ -86,10 +79,6 @@ def take_if_changed(old: Column, new: Column) -> Column:
     return F.when(value_changed(old, new), new).otherwise(old)
 
 
-def any_changed(pairs: list[tuple[Column, Column]]) -> Column:
-    return reduce(operator.or_, [value_changed(o, n) for o, n in pairs])
-
-
 def lit_like(value, dtype: DataType) -> Column:
     """A literal cast to a column's type (date strings become dates)."""
     return F.lit(value).cast(dtype)
