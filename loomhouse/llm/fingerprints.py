@@ -1,8 +1,8 @@
 """Document fingerprints by consistent weighted sampling.
 
 A document is a bag of word shingles weighted by their counts. For each of
-``SAMPLES`` draws every weighted shingle gets a value from gamma and uniform
-numbers that depend on the shingle only, and the smallest value is the sample.
+``SAMPLES`` draws every weighted shingle gets a value from random numbers that
+depend on the shingle only, and the smallest value is the sample.
 Two documents draw the same sample with a probability equal to their
 generalised Jaccard similarity (the sum of smaller weights over the sum of
 larger ones), so the share of equal samples estimates it.
@@ -22,14 +22,27 @@ from loomhouse.llm.text import mix, read_documents, shingle_rows, text_blocks, t
 SAMPLES = 64
 SHINGLE_WORDS = 5
 
-# Drawn numbers; each shingle and draw picks an entry by its hash.
-_ENTRIES = 1 << 14
-_RANDOM = np.random.default_rng(11)
-_RATE = _RANDOM.gamma(2, 1, _ENTRIES).astype(np.float32)
-_LOG_SIZE = np.log(_RANDOM.gamma(2, 1, _ENTRIES)).astype(np.float32)
-_SHIFT = _RANDOM.random(_ENTRIES).astype(np.float32)
-_SINGLE = _LOG_SIZE - _RATE * (1 - _SHIFT)  # the value of a shingle that occurs once
-_DRAWS = _RANDOM.integers(0, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
+_DRAWS = np.random.default_rng(11).integers(0, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
+_NAME = np.uint64((1 << 24) - 1)  # the low bits of a value name the sample, the others rank it
+
+
+def _repeated(drawn: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Values of shingles that occur more than once, from those they have when they occur once.
+
+    Consistent weighted sampling needs a rate and a size from gamma(2) and a
+    uniform shift. Three independent exponential numbers give them so that a
+    single occurrence has the first of these numbers as its value.
+    """
+    other = mix(drawn)
+    once = -np.log1p((drawn >> np.uint64(11)) * -(2.0**-53))
+    size = once - np.log(((other >> np.uint64(32)) + 0.5) * 2.0**-32)
+    below = np.log(size / np.maximum(once, 2.0**-60))
+    above = -np.log(((other & np.uint64(2**32 - 1)) + 0.5) * 2.0**-32)
+    rate = below + above
+    step = np.floor((weight + above) / rate)
+    value = -np.expm1(-once * np.exp(-rate * step))
+    ranked = (value * (2.0**64 - 2.0**11)).astype(np.uint64) & ~_NAME
+    return np.where(step > 0, ranked | (mix(drawn + step.astype(np.uint64)) & _NAME), drawn)
 
 
 def samples(texts: pa.Array, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -40,24 +53,14 @@ def samples(texts: pa.Array, words: int = SHINGLE_WORDS) -> np.ndarray:
         filled = np.flatnonzero(np.diff(sets))
         if not len(filled):
             continue
-        begin, size = sets[filled], np.diff(sets)[filled]
+        begin = sets[filled]
         often = np.flatnonzero(counts > 1)
-        weight = np.log(counts[often]).astype(np.float32)
+        weight = np.log(counts[often])
         for k, draw in enumerate(_DRAWS):
-            drawn = shingles * draw
-            entry = (drawn >> np.uint64(50)).astype(np.int64)
-            value = _SINGLE[entry]
-            own = entry[often]
-            step = np.floor(weight / _RATE[own] + _SHIFT[own])
-            value[often] = _LOG_SIZE[own] - _RATE[own] * (step - _SHIFT[own] + 1)
-            # Equal values: the smaller hash decides, whatever the order of the shingles.
-            least = np.repeat(np.minimum.reduceat(value, begin), size)
-            tied = np.where(value == least, drawn | np.uint64(1), np.uint64(2**64 - 1))
-            best = np.minimum.reduceat(tied, begin)
-            level = np.zeros(len(value), np.uint64)
-            level[often] = step.astype(np.int64).astype(np.uint64)
-            level = np.maximum.reduceat(np.where(tied == np.repeat(best, size), level, np.uint64(0)), begin)
-            out[row + filled, k] = (mix(best + level) >> np.uint64(48)).astype(np.uint16) | 1
+            value = shingles * draw
+            value[often] = _repeated(value[often], weight)
+            least = np.minimum.reduceat(value, begin)
+            out[row + filled, k] = (mix(least & _NAME) >> np.uint64(48)).astype(np.uint16) | 1
     return out
 
 
