@@ -23,6 +23,9 @@ MAX_REPEATED_PERCENT = 30
 REPEATED_WORDS = 8
 # A document goes when its failed lines hold more than this share of its word characters.
 MAX_LOST_PERCENT = 50
+# Longer lines fail for their notices only if these make up more than this share of the line.
+NOTICE_WORDS = 30
+MAX_NOTICE_PERCENT = 25
 
 SYMBOLS = b"#*$%&|<>"
 # Notices and page furniture that carry no content of their own.
@@ -90,8 +93,9 @@ def measure(data: np.ndarray, rows: np.ndarray) -> tuple[dict[str, np.ndarray],
     marks, letters = per_line(_MARK), per_line(_LETTER)
     bars = _sums(data == ord("|"))
     stutter = _sums(np.r_[False, words[1:] == words[:-1]][: len(words)])
-    notice = np.zeros(len(line), bool)
-    notice[np.searchsorted(line, [m.start() for m in BOILERPLATE.finditer(raw)], "right") - 1] = True
+    found = np.array([m.span() for m in BOILERPLATE.finditer(raw)], np.int64).reshape(-1, 2)
+    notice = np.bincount(np.searchsorted(line, found[:, 0], "right") - 1, found[:, 1] - found[:, 0], len(line))
+    notice = (notice > 0) & ((size <= NOTICE_WORDS) | (100 * notice > MAX_NOTICE_PERCENT * (content_end - line)))
     fails = (size > 0) & (
         (2 * marks > size) & (marks > 3)                               # punctuation: a mark at every other word
         | (2 * per_line(_UPPER) > letters) & (size >= 8)               # punctuation: shouted throughout
