@@ -91,13 +91,17 @@ def measure(data: np.ndarray, rows: np.ndarray) -> tuple[dict[str, np.ndarray],
         return sums[line_end] - sums[line]
 
     marks, letters = per_line(_MARK), per_line(_LETTER)
+    # Marked words consist mostly of marks or trail some; those that open with marks are headings and emphasis.
+    mark = _sums(_MARK[data])
+    mostly = 2 * (mark[ends] - mark[begins]) > chars[ends] - chars[begins]
+    marked = _sums(mostly | (_MARK[data[ends - 1]] & ~_MARK[data[begins]]))
     bars = _sums(data == ord("|"))
     stutter = _sums(np.r_[False, words[1:] == words[:-1]][: len(words)])
     found = np.array([m.span() for m in BOILERPLATE.finditer(raw)], np.int64).reshape(-1, 2)
     notice = np.bincount(np.searchsorted(line, found[:, 0], "right") - 1, found[:, 1] - found[:, 0], len(line))
     notice = (notice > 0) & ((size <= NOTICE_WORDS) | (100 * notice > MAX_NOTICE_PERCENT * (content_end - line)))
     fails = (size > 0) & (
-        (2 * marks > size) & (marks > 3)                               # punctuation: a mark at every other word
+        (2 * (marked[last] - marked[first]) > size) & (marks > 3)      # punctuation: a mark at every other word
         | (2 * per_line(_UPPER) > letters) & (size >= 8)               # punctuation: shouted throughout
         | (3 * (bars[line_end] - bars[line]) >= size) & (size >= 6)    # navigation: short items between bars
         | (2 * (stutter[last] - stutter[first]) > size) & (size >= 8)  # boilerplate: the same word over and over
