@@ -33,8 +33,11 @@ CLASSES = (
     (re.compile(r"[A-Za-z0-9]{%d,}" % WINDOW), 3.7),
     (re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW), 3.9),
 )
-# Strings that look random and are not secret: unique identifiers, examples, runs of the alphabet.
-ALLOWED = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|example|placeholder|xxxx|0123456789|abcdefgh", re.I)
+# Strings that look random and are not secret: a published example key, unique identifiers, examples, runs of the alphabet.
+_LATER = "ijklmnopqrstuvwxyz"
+ALLOWED = re.compile(
+    r"wJalrXUtnFEMI[/+]K7MDENG[/+]bPxRfiCYEXAMPLEKEY|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|example|placeholder|xxxx+|"
+    r"0123456789|abcdefgh" + "".join(f"(?:{c}" for c in _LATER) + ")?" * len(_LATER), re.I)
 _TERM = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 Span = tuple[str, int, int]
 
@@ -65,28 +68,49 @@ def random_stretch(text: str, least: float) -> tuple[int, int] | None:
     return None if first is None else (first, last)
 
 
-def random_spans(text: str) -> list[Span]:
-    """Random stretches of candidate strings that mix letters and digits, joined where classes overlap."""
+def _outside(start: int, end: int, cuts: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of start:end that no cut covers."""
+    for a, b in sorted(cuts):
+        if a >= end:
+            break
+        if a > start:
+            yield start, a
+        start = max(start, b)
+    if start < end:
+        yield start, end
+
+
+def random_spans(text: str, known: list[Span]) -> list[Span]:
+    """Random stretches outside the known spans that mix letters and digits, joined where classes overlap.
+
+    Known and allowed strings end a candidate, and what lies beside them is
+    judged by itself. Hexadecimal digits in the midst of a longer word belong to
+    it: the word is judged as a whole, and its other parts are returned.
+    """
+    inner = [(a, b) for kind, a, b in known if kind == "hex" and (text[a - 1: a].isalnum() or text[b: b + 1].isalnum())]
+    cuts = [(a, b) for _, a, b in known if (a, b) not in inner]
     found = []
     for candidate in _CANDIDATE.finditer(text):
-        string = candidate[0]
-        if string.isalpha() or string.isdigit() or ALLOWED.search(string):
+        if candidate[0].isalpha() or candidate[0].isdigit():
             continue
-        parts = []
-        for members, least in CLASSES:
-            for run in members.finditer(string):
-                mixed = any(c.isdigit() for c in run[0]) and any(c.isalpha() for c in run[0])
-                if mixed and (part := random_stretch(run[0], least)):
-                    parts.append((run.start() + part[0], run.start() + part[1]))
-        if parts:
-            found.append(("random", candidate.start() + min(a for a, _ in parts), candidate.start() + max(b for _, b in parts)))
+        allowed = [m.span() for m in ALLOWED.finditer(text, *candidate.span())]
+        for start, end in _outside(*candidate.span(), cuts + allowed):
+            parts = []
+            for members, least in CLASSES:
+                for run in members.finditer(text, start, end):
+                    mixed = any(c.isdigit() for c in run[0]) and any(c.isalpha() for c in run[0])
+                    if mixed and (part := random_stretch(run[0], least)):
+                        parts.append((run.start() + part[0], run.start() + part[1]))
+            if parts:
+                stretch = min(a for a, _ in parts), max(b for _, b in parts)
+                found += [("random", a, b) for a, b in _outside(*stretch, cuts + inner)]
     return found
 
 
 def secret_spans(text: str) -> tuple[list[Span], list[Span]]:
     """The known shapes, and all spans: those and the random strings outside them."""
     known = known_spans(text)
-    extra = [s for s in random_spans(text) if not any(a < s[2] and s[1] < b for _, a, b in known)]
+    extra = random_spans(text, known)
     return known, sorted(known + extra, key=lambda s: s[1]) if extra else known
 
 
