@@ -152,7 +152,8 @@ def judge_documents(docs: DataFrame, with_text: bool = True) -> DataFrame:
     """
     fields = {m: "long" for m in MEASURES} | {"base_failed": "boolean", "kept": "boolean"}
     fields |= {"clean_text": "string"} if with_text else {}
-    judge = F.arrow_udf(_judge(with_text), ", ".join(f"{k} {v}" for k, v in fields.items()))
+    # Marked so that a filter on the verdict isn't pushed below the function, which would then run twice.
+    judge = F.arrow_udf(_judge(with_text), ", ".join(f"{k} {v}" for k, v in fields.items())).asNondeterministic()
     docs = docs.drop(*fields)
     return docs.withColumn("_judged", judge("text")).select(*docs.columns, *(f"_judged.{k}" for k in fields))
 
