@@ -93,10 +93,11 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
 
 
-def word_bounds(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, rows: np.ndarray, between: np.ndarray = _IS_BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Begins and ends of all words, and the index of each row's first word
-    (one more entry than rows). A word is a run of non-blank characters of one row."""
-    inside = ~_IS_BLANK[data]
+    (one more entry than rows). A word is a run of characters of one row that
+    are not marked in ``between``, a table of all bytes (ASCII blanks)."""
+    inside = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[rows] = True
     begin = inside.copy()
