@@ -52,7 +52,7 @@ def test_counts_and_base_scores(make_docs, corpus, sizes):
 def test_the_word_before_counts(make_docs):
     held_out = [i for i in range(500) if fold(i) == 2]
     training = [(i, f"a b{i % 5} c") for i in range(200) if fold(i) != 2]
-    asked = list(zip(held_out, ["a b1", "a c", "a unknown", "a", "A"]))
+    asked = list(zip(held_out, ["a b1 c", "a c c", "a unknown c", "a", "A"]))
     after = [r.score for r in sorted(score_texts(make_docs(training + asked)).collect(), key=lambda r: r.doc_id) if r.held_out]
     assert after[0] > after[1] > after[2] and after[3] == after[4]
 
