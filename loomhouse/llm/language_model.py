@@ -32,7 +32,7 @@ from loomhouse.sources.store import materialize
 
 BLOCK_BYTES = 4 << 20
 # Requests for about this many bytes of text meet in one group.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 FOLDS, HELD_OUT_FOLD, WEIGHTS_FOLD = 7, 2, 3
 HELD_OUT, COUNTED, WEIGHTS = 0, 1, 2
 ROUNDS = 60
