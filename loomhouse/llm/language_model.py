@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomhouse.llm.text import lower_ascii, mix, read_documents, word_hashes
+from loomhouse.llm.text import lower_ascii, mix, read_documents, text_blocks, word_hashes
 from loomhouse.sources.store import materialize
 
 BLOCK_BYTES = 4 << 20
@@ -91,7 +91,10 @@ class Tokens:
     def __init__(self, sizes: bytes, texts: bytes, n_docs: int, n_bytes: int):
         data = np.frombuffer(pa.decompress(texts, n_bytes, "zstd", asbytes=True), np.uint8)
         rows = np.r_[0, np.cumsum(unpack(sizes, n_docs).astype(np.int64))]
-        words, first = word_hashes(lower_ascii(data), rows)
+        column = pa.Array.from_buffers(pa.large_string(), n_docs, [None, pa.py_buffer(rows.astype(np.int64)), pa.py_buffer(data)])
+        parts = [word_hashes(lower_ascii(part), own) for _, part, own in text_blocks(column)]
+        words = np.concatenate([words for words, _ in parts])
+        first = np.r_[0, np.cumsum(np.concatenate([np.diff(own) for _, own in parts]))]
         token = np.insert(words, first[1:], _END)
         self.first = first + np.arange(len(first))  # each document's first token
         self.before = np.r_[_START, token[:-1]]
