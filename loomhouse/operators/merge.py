@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from loomhouse.functions import lit_like, value_changed
 ID_BUCKETS = 8192
 
 _NEW = "_new_"
+_SPREAD = "_spread"
 
 
 class MergeConflictError(RuntimeError):
@@ -103,9 +105,14 @@ def upsert(target: DataFrame, candidates: DataFrame, *, keys: list[str], tracked
     """
     columns = target.columns
     payload = [c for c in columns if c not in (id_col, stamp_col)]
-    cand = (candidates.select(*[F.col(c).alias(_NEW + c) for c in payload])
-            .withColumn("_matched", F.lit(True))
-            .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*[_NEW + k for k in keys]))))
+    cand = candidates.select(*[F.col(c).alias(_NEW + c) for c in payload])
+    new_keys = [_NEW + k for k in keys]
+    if not null_safe:
+        target = _spread_null_keys(target, keys, [id_col])
+        cand = _spread_null_keys(cand, new_keys, cand.columns)
+    together = new_keys if null_safe else [*new_keys, _SPREAD]
+    cand = (cand.withColumn("_matched", F.lit(True))
+            .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*together))))
     # Existing rows: every target row once, or once per matching candidate.
     joined = target.join(cand, _key_condition(target, cand, keys, null_safe), "left")
 
@@ -128,7 +135,7 @@ def upsert(target: DataFrame, candidates: DataFrame, *, keys: list[str], tracked
 
     # New rows: candidates whose key matches no target row; only the target's
     # key columns are read for this.
-    target_keys = target.select(*keys)
+    target_keys = target.select(*keys, *([] if null_safe else [_SPREAD]))
     fresh = cand.join(target_keys, _key_condition(target_keys, cand, keys, null_safe), "left_anti")
     if strict_new_keys:
         # The guard wraps a column that is written, so it cannot be pruned.
@@ -152,7 +159,17 @@ def _key_condition(target: DataFrame, cand: DataFrame, keys: list[str],
     for k in keys:
         term = target[k].eqNullSafe(cand[_NEW + k]) if null_safe else target[k] == cand[_NEW + k]
         cond = term if cond is None else cond & term
-    return cond
+    return cond if null_safe else cond & (target[_SPREAD] == cand[_SPREAD])
+
+
+def _spread_null_keys(df: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
+    """Add a column that is 0 for whole keys and differs between rows with a NULL in their key.
+
+    Such rows match nothing, but would all meet in one task where a join or a
+    window deals rows out by their keys alone.
+    """
+    whole = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    return df.withColumn(_SPREAD, F.when(whole, F.lit(0).cast("long")).otherwise(F.xxhash64(*by)))
 
 
 def new_rows(target: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomhouse.functions import completed_years, days_between, is_done, report_period, run_clock, share
-from loomhouse.operators.skew import DEFAULT_SALTS, salted_join
+from loomhouse.operators.skew import salted_join
 from loomhouse.plans.report import (
     category_frequency,
     done_revenue,
@@ -224,13 +224,14 @@ def facts_missing_dimensions(t: Tables) -> DataFrame:
     """One row per fact and dimension it points to in vain."""
     f = t["f_orders"]
     parts = []
-    for dim, key, label, salts in [("d_craftsmans", "craftsman_id", "craftsman", DEFAULT_SALTS),
-                                   ("d_customers", "customer_id", "customer", 1),
-                                   ("d_products", "product_id", "product", 1)]:
+    for dim, key, label in [("d_craftsmans", "craftsman_id", "craftsman"),
+                            ("d_customers", "customer_id", "customer"),
+                            ("d_products", "product_id", "product")]:
         ids = t[dim].select(key)
-        parts.append(salted_join(f.select("order_id", key), ids, [key], "left_anti", salts,
-                                 salt_by=["order_id"])
-                     .select("order_id", F.lit(label).alias("missing")))
+        facts = f.select("order_id", key)
+        found = (salted_join(facts, ids, [key], "left_anti", salt_by=["order_id"]) if label == "craftsman"
+                 else facts.join(ids, key, "left_anti"))
+        parts.append(found.select("order_id", F.lit(label).alias("missing")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -137,7 +137,7 @@ def conform_orders(tables: Tables, sources: tuple[int, ...] = (1, 2, 3),
         m = tables["craft_market_craftsmans"].alias("m")
         u = tables["craft_market_customers"].alias("u")
         # Salted: one craftsman may own a large share of the orders.
-        j = (salted_join(o, m, F.col("o.craftsman_id") == F.col("m.craftsman_id"), "left",
+        j = (salted_join(o, m, {"craftsman_id": "craftsman_id"}, "left",
                          salt_by=["order_id"])
              .join(u, F.col("o.customer_id") == F.col("u.customer_id"), "left"))
         frames.append(j.select(

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from loomhouse.functions import run_clock
 from loomhouse.operators.lookup import lookup
 from loomhouse.operators.merge import upsert
-from loomhouse.operators.skew import DEFAULT_SALTS
 from loomhouse.plans.conform import conform_orders
 from loomhouse.schemas import ORDER_COLUMNS, person_columns
 from loomhouse.sources.store import materialize, version_id
@@ -45,10 +44,9 @@ def resolve_orders(conformed: DataFrame, craftsmen: DataFrame, customers: DataFr
     """Attach ``sk_craftsman``, ``sk_customer`` and ``sk_product`` to conformed
     orders; every combination of matches yields a row. With ``null_safe``,
     persons and products with NULL columns are found too."""
-    # One craftsman can own a large share of the orders: salt this lookup.
+    # One craftsman can own a large share of the orders: spread this lookup.
     out = lookup(conformed, craftsmen, _person_lookup("craftsman"), "craftsman_id",
-                 "sk_craftsman", how=how, salts=DEFAULT_SALTS,
-                 salt_by=["source_no", "source_order_id"], null_safe=null_safe)
+                 "sk_craftsman", how=how, salt_by=["source_no", "source_order_id"], null_safe=null_safe)
     out = lookup(out, customers, _person_lookup("customer"), "customer_id", "sk_customer", how=how,
                  null_safe=null_safe)
     return lookup(out, products, PRODUCT_LOOKUP, "product_id", "sk_product", how=how, null_safe=null_safe)

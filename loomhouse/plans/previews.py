@@ -258,15 +258,12 @@ def unresolved_orders(t: Tables) -> DataFrame:
         marker = f"_found_{name}"
         keys = t[table].select(*[F.col(b).alias(f"_{name}_{b}") for b in on.values()]).distinct() \
             .withColumn(marker, F.lit(True))
-        cond = None
-        for a, b in on.items():
-            term = out[a] == keys[f"_{name}_{b}"]
-            cond = term if cond is None else cond & term
         if name == "craftsman":
             # One craftsman may own a large share of the orders.
-            out = salted_join(out, keys, cond, "left", salt_by=["source_no", "source_order_id"])
+            out = salted_join(out, keys, {a: f"_{name}_{b}" for a, b in on.items()}, "left",
+                              salt_by=["source_no", "source_order_id"])
         else:
-            out = out.join(keys, cond, "left")
+            out = out.join(keys, [out[a] == keys[f"_{name}_{b}"] for a, b in on.items()], "left")
         out = out.drop(*[f"_{name}_{b}" for b in on.values()])
         flags.append((name, marker))
     missing = {name: F.col(marker).isNull() for name, marker in flags}

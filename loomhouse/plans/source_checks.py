@@ -86,8 +86,10 @@ def orphan_source_references(t: Tables) -> DataFrame:
     for ref, table, col in [("craftsman", "craft_market_craftsmans", "craftsman_id"),
                             ("customer", "craft_market_customers", "customer_id")]:
         known = t[table].select(F.col(col).alias("_known")).where(F.col("_known").isNotNull()).distinct()
-        parts.append(salted_join(o3, known, o3[col] == known["_known"], "left_anti",
-                                 salt_by=["order_id"]).select(
+        # One craftsman may own a large share of the orders, a customer can't.
+        missing = (salted_join(o3, known, {col: "_known"}, "left_anti", salt_by=["order_id"]) if ref == "craftsman"
+                   else o3.join(known, o3[col] == known["_known"], "left_anti"))
+        parts.append(missing.select(
             F.lit(3).alias("source_no"), "order_id", F.lit(ref).alias("reference"),
             F.col(col).alias("missing_id")))
     o2 = t["craft_market_orders_customers"]
@@ -139,7 +141,7 @@ def source2_craftsman_only_fanout(t: Tables) -> DataFrame:
     by_cp = cat.where(F.col("craftsman_id").isNotNull() & F.col("product_id").isNotNull()) \
         .groupBy(F.col("craftsman_id").alias("_c2"), F.col("product_id").alias("_p2")) \
         .agg(F.count(F.lit(1)).alias("product_matches"))
-    return (salted_join(o, by_c, o["craftsman_id"] == by_c["_c"], "left", salt_by=["order_id"])
+    return (salted_join(o, by_c, {"craftsman_id": "_c"}, "left", salt_by=["order_id"])
             .join(by_cp, (o["craftsman_id"] == by_cp["_c2"]) & (o["product_id"] == by_cp["_p2"]), "left")
             .select("order_id", "craftsman_id",
                     F.coalesce(F.col("catalogue_matches"), F.lit(0)).cast("bigint").alias("catalogue_matches"),

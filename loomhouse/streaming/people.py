@@ -35,8 +35,7 @@ def new_people_stream(wide: DataFrame, tables: Tables) -> DataFrame:
         # Adaptive execution does not run inside streaming queries, so the
         # hot craftsman's records are spread by an explicit salt.
         parts.append(salted_join(records, dim,
-                                 (records["name"] == dim["_n"]) & (records["birthday"] == dim["_b"]),
-                                 "left_anti", salt_by=["order_id"]))
+                                 {"name": "_n", "birthday": "_b"}, "left_anti", salt_by=["order_id"]))
     return (parts[0].unionByName(parts[1])
             .groupBy("role", "name", "address", "birthday", "email")
             .agg(F.min("order_id").alias("first_order_id")))

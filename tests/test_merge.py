@@ -145,3 +145,15 @@ def test_append_rows_fills_missing_columns(spark):
     out = append_rows(t, rows)
     assert out.schema == t.schema
     assert _rows(out)[1] == (2, "b", None, None, None)
+
+
+def test_rows_with_null_keys_are_spread(spark):
+    """They match nothing, so the merge needn't bring them together."""
+    target = spark.createDataFrame([(i, None, "old", None) for i in range(1, 5)], "id bigint, k string, v string, load_dttm timestamp")
+    candidates = spark.createDataFrame([(None, str(i)) for i in range(1000)], "k string, v string")
+    merged = upsert(target, candidates, keys=["k"], tracked=["v"], id_col="id", run_ts=RUN)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "_new_k" in line]
+    assert dealt and all("_spread" in line for line in dealt)
+    rows = merged.collect()
+    assert len(rows) == 1004 and sorted(r.id for r in rows) == list(range(1, 1005))
