@@ -98,11 +98,14 @@ def import_files(spark: SparkSession, path: str, schema: StructType, *,
 
     Files follow RFC 4180: values may be quoted and then hold separators, line
     breaks and doubled quotes; backslashes are plain characters. Nothing
-    between two separators is NULL, a pair of quotes is an empty text. Because
-    of the line breaks one task reads one file, so large tables need many files.
+    between two separators is NULL, a pair of quotes is an empty text. A large
+    file is read by many tasks (see :mod:`loomhouse.sources.records`).
     """
-    df = spark.read.csv(path, header=True, schema=schema, sep=sep, mode="FAILFAST",
-                        multiLine=True, lineSep="\n", quote='"', escape='"')
+    from loomhouse.sources.records import read_records
+
+    # Spark takes texts equal to ``nullValue`` for NULL, quoted ones too; this one has characters that are none.
+    options = {"sep": sep, "mode": "FAILFAST", "multiLine": "true", "quote": '"', "escape": '"', "nullValue": "\uffff\ufffe"}
+    df = read_records(spark, path).select(F.from_csv("record", schema.toDDL(), options).alias("r")).select("r.*")
     if keep_ids:
         return df
     from loomhouse.operators.merge import assign_surrogate_ids

@@ -1,6 +1,8 @@
 """File import and source conforming."""
 
+import csv
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -43,3 +45,27 @@ def test_craftsman_only_join_stages_the_measured_fanout(spark):
     unmatched = source2_craftsman_only_fanout(t).where(F.col("catalogue_matches") == 0).count()
     assert matched.count() == total + unmatched
     assert fanned.count() <= total
+
+
+def test_one_file_with_line_breaks_is_read_by_many_tasks(spark):
+    """Made-up rows whose values hold line breaks, quotes and separators, in one file and several."""
+    draw = random.Random(5)
+    parts = ["a", "Ö", ",", "\n", "\n\n", '"', '""', "\\", " ", ";", "\r", "word" * 9]
+    rows = [[str(i), *("".join(draw.choices(parts, k=draw.choice([0, 1, 5, 40]))) for _ in range(2)), "", draw.choice(["", "x"])]
+            for i in range(1500)]
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, own in (("one.csv", rows[:1300]), ("two.csv", rows[1300:]), ("none.csv", [])):
+        with open(os.path.join(work, name), "w", encoding="utf-8", newline="") as file:
+            writer = csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator="\n")
+            writer.writerow(CRAFT_MARKET_CUSTOMERS.fieldNames())
+            for i, name, address, _, email in own:
+                file.write(",".join([i, *('"' + v.replace('"', '""') + '"' for v in (name, address)), "", email]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        assert spark.read.text(work).rdd.getNumPartitions() > 30
+        got = import_files(spark, work, CRAFT_MARKET_CUSTOMERS).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(tuple(r) for r in got if r.customer_email) == [(int(i), n, a, None, e) for i, n, a, _, e in rows if e]
+    assert len(got) == 1500 and all(r.customer_name is not None for r in got)
