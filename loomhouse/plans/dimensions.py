@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loomhouse.functions import run_clock
 from loomhouse.operators.merge import upsert
 from loomhouse.plans.conform import person_candidates, product_candidates
-from loomhouse.sources.store import materialize, version_id
+from loomhouse.sources.store import intermediate_tables, materialize, version_id
 from loomhouse.sources.tables import Tables
 
 PRODUCT_KEYS = ["product_source", "product_name", "product_description", "product_type",
@@ -78,8 +78,9 @@ def _dimension_job(spark: SparkSession, base: str, table: str, build, run_ts) ->
         return Tables(spark, done)[table]
     # One stage: the commit covers it, and a rerun after a stop recomputes the
     # same rows from the same stored tables.
-    path = write_once(store, table, version, lambda: build(Tables.at(spark, base), run_ts),
-                      record=False)
+    with intermediate_tables(spark):
+        path = write_once(store, table, version, lambda: build(Tables.at(spark, base), run_ts),
+                          record=False)
     store.commit(version, {table: path})
     return Tables(spark, {table: path})[table]
 

@@ -19,7 +19,7 @@ from loomhouse.operators.lookup import lookup
 from loomhouse.operators.merge import upsert
 from loomhouse.plans.conform import conform_orders
 from loomhouse.schemas import ORDER_COLUMNS, person_columns
-from loomhouse.sources.store import materialize, version_id
+from loomhouse.sources.store import intermediate_tables, materialize, version_id
 from loomhouse.sources.tables import Tables
 
 FACT_KEYS = ["craftsman_id", "customer_id", "order_created_date", "product_id"]
@@ -101,8 +101,9 @@ def load_orders_fact_job(spark: SparkSession, base: str,
     if done:
         return Tables(spark, done)["f_orders"]
     tables = Tables.at(spark, base)
-    path = write_once(store, "f_orders", version,
-                      lambda: load_orders(tables["f_orders"], stage_orders(tables), run_ts),
-                      record=False)
+    with intermediate_tables(spark):
+        path = write_once(store, "f_orders", version,
+                          lambda: load_orders(tables["f_orders"], stage_orders(tables), run_ts),
+                          record=False)
     store.commit(version, {"f_orders": path})
     return Tables(spark, {"f_orders": path})["f_orders"]

@@ -26,7 +26,7 @@ from loomhouse.plans.facts import load_orders, stage_orders
 from loomhouse.plans.incremental import refresh_changed_craftsmen
 from loomhouse.plans.report import append_load_log, craftsman_monthly_report, refresh_datamart
 from loomhouse.schemas import WAREHOUSE_SCHEMAS
-from loomhouse.sources.store import WarehouseStore, row_counts, shared_root, version_id, write_version
+from loomhouse.sources.store import WarehouseStore, intermediate_tables, row_counts, shared_root, version_id, write_version
 from loomhouse.sources.tables import Tables, table_path
 
 RUN_ORDER = ["d_craftsmans", "d_customers", "d_products", "f_orders",
@@ -83,11 +83,17 @@ def run_load(spark: SparkSession, sources: Tables, store: WarehouseStore,
     A version that is already complete is returned as it is.
     """
     version = version_id(run_ts)
-    null_safe = options.get("null_safe", False)
     arguments = options if reported_as_of is None else options | {"reported_as_of": reported_as_of}
     done = store.claim(version, as_of=as_of, **arguments)
     if done:
         return done
+    with intermediate_tables(spark):
+        return _run_stages(spark, sources, store, run_ts, as_of, reported_as_of, **options)
+
+
+def _run_stages(spark: SparkSession, sources: Tables, store: WarehouseStore, run_ts: datetime,
+                as_of: date, reported_as_of: date | None, **options: bool) -> dict[str, str]:
+    version, null_safe = version_id(run_ts), options.get("null_safe", False)
     previous = store.tables(before=version)
     src = sources.with_paths(**previous.paths)
     paths: dict[str, str] = {}

@@ -13,7 +13,7 @@ record, appended only after every table of the run is written, makes the
 version visible to readers. A failed or stopped run leaves only unreferenced
 directories behind, so the previous version stays intact, and a restart of
 the same run finds its finished stages through their ``stage`` records.
-Nothing is ever deleted or overwritten.
+No version is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -41,6 +43,9 @@ MANIFEST_SCHEMA = StructType([
 
 ROOT_CONF = "loomhouse.warehouse.dir"
 
+# Paths that ``materialize`` wrote inside the innermost ``intermediate_tables``.
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def version_id(run_ts: datetime) -> str:
     """A sortable version name for a run stamped ``run_ts``."""
@@ -86,10 +91,29 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     that survive the loss of any executor.
     """
     path = scratch_path(df.sparkSession, purpose)
+    written = _WRITTEN.get()
+    if written is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that :func:`materialize` writes inside, at the end.
+
+    For jobs that write their result before they end; a lazy result would still read these tables.
+    """
+    token = _WRITTEN.set([])
+    try:
+        yield
+    finally:
+        for written in _WRITTEN.get():
+            path = spark._jvm.org.apache.hadoop.fs.Path(written)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _WRITTEN.reset(token)
+
+
 class WarehouseStore:
     """Versioned copies of the warehouse tables under ``root``.
 
@@ -118,7 +142,8 @@ class WarehouseStore:
         rows = [(version, kind, table, path) for table, path in paths.items()]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.root}/_manifests"))
-        self._cached = None
+        if self._cached is not None:
+            self._cached += rows
 
     def write_stage(self, df: DataFrame, table: str, version: str,
                     partition_by: list[str] | None = None) -> str:
@@ -150,8 +175,8 @@ class WarehouseStore:
         return {r[2]: r[3] for r in self._records() if r[0] == version and r[1] == "run"}
 
     def _records(self) -> list[tuple[str, str, str, str]]:
-        """All manifest records. They are re-read after every append by this
-        store; call :meth:`refresh` to see appends by other writers."""
+        """All manifest records, read once. Appends by this store are added as they
+        are made; call :meth:`refresh` to see those by other writers."""
         if self._cached is None:
             try:
                 df = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifests")
