@@ -3,12 +3,12 @@ against the rest of the corpus.
 
 The parse is a relative Lempel-Ziv factoring in units of words. The corpus is
 cut into reference blocks by content-defined anchors; a block's index holds
-the phrases (runs of ``length`` words) that start in it. A document is read
-phrase by phrase: while the next phrase also occurs elsewhere in the indexed
-block, the current factor grows, otherwise a literal word follows. A phrase
-belongs to exactly one block, so phrases that cross the boundary of two
-factors are looked up like all others, and factors that touch are joined.
-Factors of ``length`` words or more are the duplicate passages.
+the phrases (runs of ``length`` words) that start in it, with their places. A
+text is read phrase by phrase: one that the block also has elsewhere begins a
+factor, which grows for as long as the text agrees with the reference around
+that place. A phrase belongs to exactly one block, so phrases that cross the
+boundary of two factors are looked up like all others, and factors that touch
+are joined. Every factor has ``length`` words or more and is a duplicate passage.
 
 Three passes over the documents, all keyed by hashes:
 
@@ -21,6 +21,7 @@ Three passes over the documents, all keyed by hashes:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -84,43 +85,78 @@ def _phrases(length: int, repeated: KeyFilter, common: KeyFilter):
     return scan
 
 
+class Entries(NamedTuple):
+    """Phrases in a reference block, in the order of their texts."""
+
+    block: np.ndarray
+    phrase: np.ndarray
+    begin: np.ndarray  # the phrase's first word in its text
+    row: np.ndarray    # which text
+    told: np.ndarray   # whether it is known to be part of a factor
+
+    def take(self, at: np.ndarray) -> Entries:
+        return Entries(*(column[at] for column in self))
+
+
+def parse_greedily(entries: Entries) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
+    """Factors as (first entry, number of phrases), which entries come first with their phrase, and which have copies.
+
+    A factor begins at a phrase that the block also has elsewhere. It is compared with the text around that other
+    place and ends where the two stop agreeing. The phrase behind it is looked up anew.
+    """
+    n = len(entries.phrase)
+    at = np.arange(n)
+    phrase, codes = entries.phrase, pd.factorize(entries.phrase)[0]
+    first, last = np.empty(codes.max(initial=-1) + 1, np.int64), np.empty(codes.max(initial=-1) + 1, np.int64)
+    first[codes[::-1]], last[codes] = at[::-1], at
+    other = np.where(first[codes] != at, first[codes], last[codes])
+    copied = other != at
+    # The end of the stretch of one text, without gaps, that each entry lies in.
+    cuts = np.flatnonzero((np.diff(entries.row) != 0) | (np.diff(entries.begin) != 1)) + 1
+    ends = np.r_[cuts, n]
+    end = ends[np.searchsorted(ends, at, "right")] if n else at
+    starts = np.flatnonzero(copied & ~entries.told)
+    factors, k = [], 0
+    while k < len(starts):
+        here, there = starts[k], other[starts[k]]
+        most = min(end[here] - here, end[there] - there)
+        unlike = phrase[here: here + most] != phrase[there: there + most]
+        size = int(unlike.argmax()) if unlike.any() else int(most)
+        factors.append((int(here), size))
+        k = int(np.searchsorted(starts, here + size))
+    return factors, first[codes] == at, copied
+
+
 def _factors(length: int):
-    """Spans of words whose phrases occur more than once in their reference block.
+    """Spans of words that factors of each text cover.
 
     Rows arrive sorted by block. What is kept of a block that goes on in the
     next batch is one entry for each different phrase.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
+        kept, names = None, []
         for batch in batches:
             if not batch.num_rows:
                 continue
             sizes = np.diff(np.frombuffer(batch.column("phrases").buffers()[1], np.int32)
                             [batch.column("phrases").offset:][: batch.num_rows + 1]) // 8
-            phrase = np.frombuffer(b"".join(batch.column("phrases").to_pylist()), np.int64)
             row = np.repeat(np.arange(batch.num_rows), sizes)
-            begin = np.repeat(batch.column("first").to_numpy() - np.r_[0, np.cumsum(sizes)[:-1]], sizes)
-            part = pd.DataFrame({"block": batch.column("block").to_numpy()[row], "phrase": phrase,
-                                 "begin": begin + np.arange(len(row)), "row": row, "told": False})
-            names = np.array(batch.column("text_key").to_pylist(), object)
+            begin = np.repeat(batch.column("first").to_numpy() - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(len(row))
+            entries = Entries(batch.column("block").to_numpy()[row], np.frombuffer(b"".join(batch.column("phrases").to_pylist()), np.int64),
+                              begin, row + len(names), np.zeros(len(row), bool))
+            names = np.array([*names, *batch.column("text_key").to_pylist()], object)
             if kept is not None:
-                old, old_names = kept
-                part = pd.concat([old.assign(row=np.arange(len(old)) + len(names)), part], ignore_index=True)
-                names = np.concatenate([names, old_names])
-            twice = part.duplicated(["block", "phrase"], keep=False)
-            found = part[twice & ~part.told]
-            if len(found):
-                # Phrases of one row are consecutive: a new factor starts after a gap.
-                begin, row = found.begin.to_numpy(), found.row.to_numpy()
-                new = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(begin) != 1)])
-                last = np.r_[new[1:], len(begin)] - 1
-                yield pa.record_batch({"text_key": pa.array(names[row[new]], pa.binary()),
-                                       "begin": pa.array(begin[new].astype(np.int32)),
-                                       "end": pa.array((begin[last] + length).astype(np.int32))})
-            open_block = part[part.block == part.block.iloc[-1]]
-            open_block = open_block.assign(told=open_block.told | twice[open_block.index])
-            open_block = open_block.drop_duplicates("phrase")
-            kept = open_block, names[open_block.row.to_numpy()]
+                entries = Entries(*map(np.concatenate, zip(kept, entries)))
+            factors, new, copied = parse_greedily(entries)
+            if factors:
+                at, size = np.array(factors).T
+                yield pa.record_batch({"text_key": pa.array(names[entries.row[at]], pa.binary()),
+                                       "begin": pa.array(entries.begin[at].astype(np.int32)),
+                                       "end": pa.array((entries.begin[at] + size - 1 + length).astype(np.int32))})
+            open_block = np.flatnonzero(new & (entries.block == entries.block[-1]))
+            kept = entries._replace(told=entries.told | copied).take(open_block)
+            used, rows = np.unique(kept.row, return_inverse=True)
+            kept, names = kept._replace(row=rows), names[used]
     return parse
 
 

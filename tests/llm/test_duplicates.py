@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from loomhouse.llm.jaccard_join import keep_one_of_each, linked_sets, similar_documents
-from loomhouse.llm.phrase_dedup import remove_repeated_phrases
+from loomhouse.llm.phrase_dedup import Entries, parse_greedily, remove_repeated_phrases
 from loomhouse.llm.suffix_dedup import remove_repeated_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -28,6 +28,16 @@ def test_repeated_phrases(make_docs, odd_rows, length):
     assert Counter((r.doc_id, r.n_words, r.n_removed, " ".join(WORD.findall(r.kept_text))) for r in got) == want
 
 
+def test_factors_are_as_long_as_the_texts_agree():
+    texts = [[1, 2, 3, 4, 5, 9], [7, 2, 3, 4, 8], [4, 5, 9, 2, 3], [6, 6, 6]]
+    phrase = np.concatenate(texts)
+    entries = Entries(np.zeros(len(phrase), int), phrase, np.concatenate([np.arange(len(t)) for t in texts]),
+                      np.repeat(np.arange(4), [len(t) for t in texts]), np.zeros(len(phrase), bool))
+    factors, _, copied = parse_greedily(entries)
+    assert factors == [(1, 2), (3, 3), (7, 3), (11, 3), (14, 2), (16, 1), (17, 2)]
+    assert sorted(i for at, size in factors for i in range(at, at + size)) == np.flatnonzero(copied).tolist()
+
+
 @pytest.mark.parametrize("length", [200, 21])
 def test_repeated_bytes(make_docs, odd_rows, length):
     raw = [(t or "").encode() for _, t in odd_rows]
