@@ -115,7 +115,7 @@ def _run_stages(spark: SparkSession, sources: Tables, store: WarehouseStore, run
     def report() -> DataFrame:
         t = current()
         if reported_as_of is not None:
-            return refresh_changed_craftsmen(previous, t, reported_as_of, as_of)
+            return refresh_changed_craftsmen(previous, t, reported_as_of, as_of, null_safe)
         fresh = craftsman_monthly_report(t["f_orders"], t["d_craftsmans"], t["d_customers"],
                                          t["d_products"], as_of)
         return refresh_datamart(previous["craftsman_report_datamart"], fresh, null_safe)
