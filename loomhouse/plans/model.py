@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loomhouse.functions import days_between, is_done
 from loomhouse.plans.report import star
+from loomhouse.sources.store import materialize
 from loomhouse.sources.tables import Tables
 
 # Training rows whose order-id hash falls in this residue class validate the
@@ -97,7 +98,10 @@ def fit(rows: DataFrame) -> MedianModel:
 
 def completion_days_model(t: Tables) -> DataFrame:
     """Predicted completion days for every star-joined fact not 'done'."""
-    enriched = star(t["f_orders"], t["d_craftsmans"], t["d_customers"], t["d_products"])
+    # Every predictor reads the joined facts again, so the few columns they need are written once.
+    enriched = materialize(star(t["f_orders"], t["d_craftsmans"], t["d_customers"], t["d_products"])
+                           .select("order_id", "product_type", "order_status", "order_created_date", "order_completion_date"),
+                           "completion-days")
     model = fit(training_rows(enriched))
     open_orders = enriched.where(~F.coalesce(is_done(), F.lit(False)))
     return model.predict(open_orders).select("order_id", "predicted_days")
