@@ -17,9 +17,8 @@ from loomhouse.plans.dimensions import DIMENSION_OF_ROLE
 from loomhouse.schemas import CRAFT_MARKET_WIDE, person_columns
 from loomhouse.sources.store import WarehouseStore
 from loomhouse.sources.tables import Tables
-from loomhouse.streaming.common import exactly_once, read_stream, run_available
+from loomhouse.streaming.common import GroupedResult, exactly_once, read_stream, run_available
 
-PEOPLE = "new_people"
 COLUMNS = ["role", "name", "address", "birthday", "email", "first_order_id"]
 
 
@@ -43,20 +42,12 @@ def new_people_stream(wide: DataFrame, tables: Tables) -> DataFrame:
 
 def stream_new_people(spark: SparkSession, tables: Tables, root: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    store = WarehouseStore(spark, root)
+    kept = GroupedResult(WarehouseStore(spark, root), COLUMNS[:-1])
     wide = read_stream(spark, tables.paths["craft_market_wide"], CRAFT_MARKET_WIDE, max_files_per_trigger)
-
-    def step(batch: DataFrame, version: str) -> None:
-        # Complete output mode: every batch carries the whole current result.
-        store.commit(version, {PEOPLE: store.write(batch.select(*COLUMNS), PEOPLE, version)})
-
-    run_available(new_people_stream(wide, tables), exactly_once(store, step), f"{root}/_checkpoint",
-                  output_mode="complete")
-    people = sorted((r[0], r[3]) for r in store.committed_records() if r[2] == PEOPLE)
-    if not people:
-        return new_people_stream(spark.read.schema(CRAFT_MARKET_WIDE).parquet(
-            tables.paths["craft_market_wide"]).limit(0), tables)
-    return spark.read.parquet(people[-1][1])
+    run_available(new_people_stream(wide, tables), exactly_once(kept.store, kept.add), f"{root}/_checkpoint",
+                  output_mode="update")
+    static = spark.read.schema(CRAFT_MARKET_WIDE).parquet(tables.paths["craft_market_wide"]).limit(0)
+    return kept.read(new_people_stream(static, tables))
 
 
 def stream_new_people_job(spark: SparkSession, base: str) -> DataFrame:

@@ -6,9 +6,9 @@ order counts per craftsman and product type (the top category spans all
 months). Their state holds one aggregation buffer per group, including the
 exact median's per-day counts, so it grows with craftsmen and months, not
 with orders. No watermark is set, so late facts are never dropped; they
-update the groups they belong to. Each micro-batch's updated groups replace
-their rows in a versioned table, and the report is assembled from the two
-tables with the craftsman attributes.
+update the groups they belong to. Each micro-batch writes the groups it
+changed, and the report is assembled from the newest row of each group and
+the craftsman attributes.
 """
 
 from __future__ import annotations
@@ -22,29 +22,7 @@ from loomhouse.plans.report import assemble_report, category_frequency, monthly_
 from loomhouse.schemas import F_ORDERS
 from loomhouse.sources.store import WarehouseStore
 from loomhouse.sources.tables import Tables
-from loomhouse.streaming.common import exactly_once, read_stream, run_available
-
-
-def _replace_by_key(store: WarehouseStore, table: str, keys: list[str]):
-    """A batch step that replaces the rows of updated groups in ``table``."""
-    def step(updates: DataFrame, version: str) -> None:
-        latest = store.latest_paths()
-        if table in latest:
-            old = updates.sparkSession.read.schema(updates.schema).parquet(latest[table])
-            cond = None
-            for k in keys:
-                term = old[k].eqNullSafe(updates[k])
-                cond = term if cond is None else cond & term
-            merged = old.join(updates, cond, "left_anti").unionByName(updates)
-        else:
-            merged = updates
-        store.commit(version, {table: store.write(merged, table, version)})
-    return step
-
-
-def _latest(spark: SparkSession, store: WarehouseStore, table: str, empty: DataFrame) -> DataFrame:
-    latest = store.latest_paths()
-    return spark.read.schema(empty.schema).parquet(latest[table]) if table in latest else empty
+from loomhouse.streaming.common import GroupedResult, exactly_once, read_stream, run_available
 
 
 def stream_monthly_report(spark: SparkSession, tables: Tables, root: str, as_of: date,
@@ -53,20 +31,14 @@ def stream_monthly_report(spark: SparkSession, tables: Tables, root: str, as_of:
     facts = read_stream(spark, tables.paths["f_orders"], F_ORDERS, max_files_per_trigger)
     monthly = monthly_measures(facts, tables["d_customers"], tables["d_products"], as_of)
     categories = category_frequency(facts, tables["d_products"])
-    monthly_store = WarehouseStore(spark, f"{root}/monthly")
-    category_store = WarehouseStore(spark, f"{root}/categories")
-    run_available(monthly, exactly_once(monthly_store, _replace_by_key(
-        monthly_store, "monthly", ["craftsman_id", "report_period"])),
-        f"{root}/monthly/_checkpoint", output_mode="update")
-    run_available(categories, exactly_once(category_store, _replace_by_key(
-        category_store, "categories", ["craftsman_id", "product_type"])),
-        f"{root}/categories/_checkpoint", output_mode="update")
+    kept_monthly = GroupedResult(WarehouseStore(spark, f"{root}/monthly"), ["craftsman_id", "report_period"])
+    kept_categories = GroupedResult(WarehouseStore(spark, f"{root}/categories"), ["craftsman_id", "product_type"])
+    for updates, kept in ((monthly, kept_monthly), (categories, kept_categories)):
+        run_available(updates, exactly_once(kept.store, kept.add), f"{kept.store.root}/_checkpoint", output_mode="update")
     static = spark.read.schema(F_ORDERS).parquet(tables.paths["f_orders"]).limit(0)
-    empty_monthly = monthly_measures(static, tables["d_customers"], tables["d_products"], as_of)
-    empty_categories = category_frequency(static, tables["d_products"])
-    return assemble_report(_latest(spark, monthly_store, "monthly", empty_monthly),
-                           tables["d_craftsmans"],
-                           _latest(spark, category_store, "categories", empty_categories))
+    return assemble_report(
+        kept_monthly.read(monthly_measures(static, tables["d_customers"], tables["d_products"], as_of)),
+        tables["d_craftsmans"], kept_categories.read(category_frequency(static, tables["d_products"])))
 
 
 def stream_monthly_report_job(spark: SparkSession, base: str) -> DataFrame:
