@@ -34,7 +34,7 @@ from loomhouse.sources.store import materialize
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-FAMILY_BLOCK = 20_000
+FAMILY_BLOCK = 2_000
 
 
 def shingle_sets(data: np.ndarray, rows: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +47,16 @@ def set_keys(shingles: np.ndarray, sets: np.ndarray) -> np.ndarray:
     return run_hashes(shingles, sets[:-1], sets[1:], "text").view(np.int64)
 
 
+def _unseen(keys: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Where ``keys`` has a key for the first time; ``seen`` holds those of a task's earlier rows."""
+    new = []
+    for i, key in enumerate(keys.tolist()):
+        if key not in seen:
+            seen.add(key)
+            new.append(i)
+    return np.array(new, np.int64)
+
+
 def _size_classes(percent: int, largest: int) -> np.ndarray:
     """Upper ends of size classes such that linked sets are in the same or neighbouring classes."""
     ends = [0]
@@ -99,12 +109,16 @@ def part_keys(shingles: np.ndarray, sets: np.ndarray, percent: int) -> tuple[np.
 
 def _family_rows(words: int, percent: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for _, data, rows in text_blocks(batch.column("text")):
                 shingles, sets = shingle_sets(data, rows, words)
-                owners, keys, dealings = part_keys(shingles, sets, percent)
-                yield pa.record_batch({"part": keys, "member": set_keys(shingles, sets)[owners],
-                                       "dealing": dealings.astype(np.int32)})
+                members, size = set_keys(shingles, sets), np.diff(sets)
+                # Copies have the same parts.
+                new = np.zeros(len(members), bool)
+                new[_unseen(members, seen)] = True
+                owners, keys, dealings = part_keys(shingles[np.repeat(new, size)], np.r_[0, np.cumsum(size[new])], percent)
+                yield pa.record_batch({"part": keys, "member": members[new][owners], "dealing": dealings.astype(np.int32)})
     return scan
 
 
@@ -126,11 +140,12 @@ def shared_parts(parts: DataFrame) -> DataFrame:
 
 def _set_rows(words: int, wanted: KeyFilter):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for _, data, rows in text_blocks(batch.column("text")):
                 shingles, sets = shingle_sets(data, rows, words)
                 keys, raw = set_keys(shingles, sets), shingles.tobytes()
-                _, once = np.unique(keys, return_index=True)
+                once = _unseen(keys, seen)
                 keep = once[wanted.may_hold(keys[once]) & (np.diff(sets)[once] > 0)]
                 yield pa.record_batch({"member": keys[keep], "shingles": pa.array(
                     [raw[8 * sets[i]: 8 * sets[i + 1]] for i in keep], pa.binary())})
@@ -149,7 +164,15 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     early_offset = np.searchsorted(early, offset)
     by_token = early[np.argsort(tokens[early], kind="stable")]
     holders, token_offset = row[by_token], np.searchsorted(tokens[by_token], np.arange(len(counts) + 1))
-    marked, root, group_of = np.zeros(len(counts), bool), np.arange(n), np.full(n, -1)
+    root, group_of = np.arange(n), np.full(n, -1)
+    # Tokens of more than a quarter of the sets are columns of a dense matrix, the others lists of sets.
+    rare = int(np.count_nonzero(4 * counts <= n))
+    dense = np.zeros((n, len(counts) - rare), np.float32 if len(counts) < 1 << 24 else np.float64)
+    frequent = tokens >= rare
+    dense[row[frequent], tokens[frequent] - rare] = 1
+    listed = np.flatnonzero(~frequent)
+    listed = listed[np.argsort(tokens[listed], kind="stable")]
+    list_offset, listed = np.searchsorted(tokens[listed], np.arange(rare + 1)), row[listed]
 
     def slices(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         length = end - begin
@@ -158,14 +181,18 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     def candidates(members: np.ndarray) -> np.ndarray:
         """Sets that share an early token with one of the members."""
         known = np.unique(tokens[early[slices(early_offset[members], early_offset[members + 1])]])
-        return np.unique(holders[slices(token_offset[known], token_offset[known + 1])])
+        found = np.zeros(n, bool)
+        found[holders[slices(token_offset[known], token_offset[known + 1])]] = True
+        return np.flatnonzero(found)
 
     def overlaps(of: np.ndarray, members: np.ndarray) -> np.ndarray:
         """How many tokens of each member are among ``of``."""
-        marked[of] = True
-        found = marked[tokens[slices(offset[members], offset[members + 1])]]
-        marked[of] = False
-        return np.add.reduceat(found, np.cumsum(size[members]) - size[members], dtype=np.int64)
+        of = np.unique(of)
+        few, many = np.split(of, [np.searchsorted(of, rare)])
+        column = np.zeros(dense.shape[1], dense.dtype)
+        column[many - rare] = 1
+        found = (dense @ column)[members] if 4 * len(members) > n else dense[members] @ column
+        return found.astype(np.int64) + np.bincount(listed[slices(list_offset[few], list_offset[few + 1])], minlength=n)[members]
 
     def linked(one: int, members: np.ndarray) -> np.ndarray:
         common = overlaps(tokens[offset[one]: offset[one + 1]], members)
@@ -234,7 +261,8 @@ def similar_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PER
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     placed = (families.join(blocks, "component")
               .select(F.col("node").alias("member"), "component", own.alias("own"),
-                      F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+                      F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "blocks")
+              .where("own != other or blocks = 1")  # a pair of blocks covers both
               .select("member", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
                       .alias("family")))
     links = (sets.join(placed, "member").repartition("family").sortWithinPartitions("family", "member")
