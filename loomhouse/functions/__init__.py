@@ -16,6 +16,7 @@ from loomhouse.functions.expressions import (
     share,
     take_if_changed,
     value_changed,
+    values_key,
 )
 
 __all__ = [
@@ -30,4 +31,5 @@ __all__ = [
     "share",
     "take_if_changed",
     "value_changed",
+    "values_key",
 ]

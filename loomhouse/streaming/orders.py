@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from loomhouse.functions import report_period
 from loomhouse.operators.merge import upsert
-from loomhouse.plans.conform import conform_orders
+from loomhouse.plans.conform import keyed_orders
 from loomhouse.plans.facts import FACT_KEYS, STAGED_COLUMNS, resolve_orders
 from loomhouse.schemas import F_ORDERS, SOURCE_SCHEMAS
 from loomhouse.sources.store import WarehouseStore
@@ -74,7 +74,7 @@ def _key_match(left: DataFrame, keys: DataFrame) -> Column:
 
 
 def stage_batch(batch: DataFrame, tables: Tables) -> DataFrame:
-    """Distinct fact candidates of a batch of conformed order rows."""
+    """Distinct fact candidates of a batch of keyed order rows."""
     resolved = resolve_orders(batch, tables["d_craftsmans"], tables["d_customers"], tables["d_products"])
     return resolved.select(F.col("sk_product").alias("product_id"),
                            F.col("sk_craftsman").alias("craftsman_id"),
@@ -175,7 +175,7 @@ def stream_orders_to_fact(spark: SparkSession, tables: Tables, root: str,
     store = WarehouseStore(spark, root)
     streams = {name: read_stream(spark, tables.paths[name], SOURCE_SCHEMAS[name], max_files_per_trigger)
                for name in ORDER_TABLES}
-    conformed = conform_orders(tables.with_frames(**streams))
+    orders = keyed_orders(tables.with_frames(**streams))
 
     def step(batch: DataFrame, version: str) -> None:
         state = MonthlyState(spark, store, tables["f_orders"])
@@ -193,7 +193,7 @@ def stream_orders_to_fact(spark: SparkSession, tables: Tables, root: str,
         paths[MAX_ID] = store.write(new_max, MAX_ID, version)
         store.commit(version, paths)
 
-    run_available(conformed, exactly_once(store, step), f"{root}/_checkpoint")
+    run_available(orders, exactly_once(store, step), f"{root}/_checkpoint")
     fact = MonthlyState(spark, store, tables["f_orders"]).fact()
     return fact.select(*[c for c in F_ORDERS.fieldNames() if c != "load_dttm"])
 
