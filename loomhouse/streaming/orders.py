@@ -27,7 +27,7 @@ from loomhouse.operators.merge import upsert
 from loomhouse.plans.conform import keyed_orders
 from loomhouse.plans.facts import FACT_KEYS, STAGED_COLUMNS, resolve_orders
 from loomhouse.schemas import F_ORDERS, SOURCE_SCHEMAS
-from loomhouse.sources.store import WarehouseStore
+from loomhouse.sources.store import WarehouseStore, intermediate_tables, materialize
 from loomhouse.sources.tables import Tables
 from loomhouse.streaming.common import exactly_once, read_stream, run_available
 
@@ -133,10 +133,14 @@ def _months_of(df: DataFrame) -> list[str]:
 
 def merge_batch(spark: SparkSession, state: MonthlyState, batch: DataFrame, tables: Tables,
                 run_ts: datetime) -> tuple[DataFrame | None, DataFrame | None, list[str]]:
-    """(fact rows, candidates, months) to write for one batch."""
-    cands = stage_batch(batch, tables)
+    """(fact rows, candidates, months) to write for one batch.
+
+    What several later steps read is written once, so that the batch is
+    staged and matched a single time.
+    """
+    cands = materialize(stage_batch(batch, tables), "batch-candidates")
     seen = state.candidates(_months_of(cands))
-    fresh = cands.join(seen, _null_safe_match(cands, seen, STAGED_COLUMNS), "left_anti")
+    fresh = materialize(cands.join(seen, _null_safe_match(cands, seen, STAGED_COLUMNS), "left_anti"), "new-candidates")
     months = _months_of(fresh)
     if not months:
         return None, None, []
@@ -151,7 +155,7 @@ def merge_batch(spark: SparkSession, state: MonthlyState, batch: DataFrame, tabl
     initial = state.initial.where(in_months(months))
     target = initial.join(affected, _key_match(initial, affected), "left_semi")
     keyed = all_seen.join(affected, _key_match(all_seen, affected), "left_semi")
-    redo = upsert(target, keyed.unionByName(fresh.where(~non_null)), keys=FACT_KEYS,
+    redo = upsert(target, materialize(keyed.unionByName(fresh.where(~non_null)), "merged-candidates"), keys=FACT_KEYS,
                   tracked=["order_completion_date", "order_status"], id_col="order_id",
                   run_ts=run_ts, what="f_orders", existing_ids=state.max_id())
     return keep.unionByName(redo), all_seen, months
@@ -178,6 +182,10 @@ def stream_orders_to_fact(spark: SparkSession, tables: Tables, root: str,
     orders = keyed_orders(tables.with_frames(**streams))
 
     def step(batch: DataFrame, version: str) -> None:
+        with intermediate_tables(spark):
+            merge(batch, version)
+
+    def merge(batch: DataFrame, version: str) -> None:
         state = MonthlyState(spark, store, tables["f_orders"])
         fact, cands, months = merge_batch(spark, state, batch, tables, datetime.now(timezone.utc))
         if not months:

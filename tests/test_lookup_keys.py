@@ -9,8 +9,11 @@ import pytest
 
 from loomhouse.functions import values_key
 from loomhouse.plans import previews
+from loomhouse.plans.conform import keyed_orders
 from loomhouse.plans.facts import stage_orders
+from loomhouse.sources.store import WarehouseStore
 from loomhouse.sources.tables import Tables
+from loomhouse.streaming.orders import MonthlyState, merge_batch
 from tests.fixtures import ANN, CY, DI, worked_example_sources, write_tables
 
 STAMP = datetime(2024, 8, 1, tzinfo=timezone.utc)
@@ -69,3 +72,11 @@ def test_null_safe_lookup_finds_members_without_values(spark, tables):
     found = stage_orders(unknown, (2,), null_safe=True).select("product_id", "craftsman_id", "customer_id").collect()
     assert [tuple(r) for r in found] == [(6, 5, 2)]
     assert stage_orders(unknown, (2,)).count() == 0
+
+
+def test_a_batch_is_staged_once(spark, scratch, tables):
+    state = MonthlyState(spark, WarehouseStore(spark, os.path.join(scratch, "staged-once")), tables["f_orders"])
+    fact, candidates, months = merge_batch(spark, state, keyed_orders(tables), tables, STAMP)
+    assert months == ["2024-09"] and fact.count() == 2
+    # What is written reads the candidates, not the sources and dimensions again.
+    assert not [f for df in (fact, candidates) for f in df.inputFiles() if "/d_" in f or "/craft_market" in f]
