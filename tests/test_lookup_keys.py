@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from loomhouse.functions import values_key
-from loomhouse.plans import previews
+from loomhouse.plans import every_order, previews
 from loomhouse.plans.conform import keyed_orders
 from loomhouse.plans.facts import stage_orders
 from loomhouse.sources.store import WarehouseStore
@@ -80,3 +80,15 @@ def test_a_batch_is_staged_once(spark, scratch, tables):
     assert months == ["2024-09"] and fact.count() == 2
     # What is written reads the candidates, not the sources and dimensions again.
     assert not [f for df in (fact, candidates) for f in df.inputFiles() if "/d_" in f or "/craft_market" in f]
+
+
+def test_orders_of_the_full_fact_are_resolved_without_texts(spark, tables):
+    orders = every_order.latest_orders(every_order.conform_orders(tables), every_order.conform_orders(tables)).localCheckpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = every_order.resolve(orders, {t: tables[t] for t in ("d_craftsmans", "d_customers", "d_products")})
+        columns = shuffled(fact)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert fact.count() == 2 and not {c for c in columns if re.search("name|address|email|description", c)}
