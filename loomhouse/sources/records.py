@@ -53,7 +53,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (lines.groupBy("file", "part").agg(F.count_if("turn").alias("own"))  # one row for each part of a file
              .select("file", "part", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("before")))
-    placed = (lines.join(parts, ["file", "part"])
+    # Sent to every task: a join that deals lines out by file would shuffle all their texts.
+    placed = (lines.join(F.broadcast(parts), ["file", "part"])
               .withColumns({"turns": F.col("turns") + F.col("before"),
                             "header": (F.col("part") == 0) & (F.col("line") == 0)}))
     alone = (F.col("turns") % 2 == 0) & ~F.col("turn")

@@ -157,3 +157,14 @@ def test_rows_with_null_keys_are_spread(spark):
     assert dealt and all("_spread" in line for line in dealt)
     rows = merged.collect()
     assert len(rows) == 1004 and sorted(r.id for r in rows) == list(range(1, 1005))
+
+
+def test_numbering_shuffles_new_rows_once(spark):
+    rows = spark.createDataFrame([("a", "x"), ("b", "y")], "k string, v string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows reused shuffles before it runs
+    try:
+        ids = assign_surrogate_ids(rows, spark.createDataFrame([(5,)], "id bigint"), "id", ["k", "v"])
+        plan = ids._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("- Exchange hashpartitioning(_b") == 1 and "- ReusedExchange" in plan

@@ -12,6 +12,7 @@ from loomhouse.plans.source_checks import source2_craftsman_only_fanout
 from loomhouse.schemas import CRAFT_MARKET_CUSTOMERS
 from loomhouse.sources.tables import Tables, import_files
 from tests.helpers import data_dir
+from tests.test_lookup_keys import shuffled
 
 
 def _write_csv(path, lines):
@@ -69,3 +70,18 @@ def test_one_file_with_line_breaks_is_read_by_many_tasks(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(tuple(r) for r in got if r.customer_email) == [(int(i), n, a, None, e) for i, n, a, _, e in rows if e]
     assert len(got) == 1500 and all(r.customer_name is not None for r in got)
+
+
+def test_import_parses_a_record_once_and_shuffles_no_lines(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up customer for the test.
+    _write_csv(os.path.join(work, "customers.csv"), [",".join(CRAFT_MARKET_CUSTOMERS.fieldNames()), "7,Bo,,,"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = import_files(spark, work, CRAFT_MARKET_CUSTOMERS)
+        columns, plan = shuffled(df), df._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "file" in columns and "text" not in columns
+    assert plan.count("from_csv(") + plan.count("csvtostructs(") == 1
